@@ -20,7 +20,6 @@ def pct(numerator: Column, denominator: Column, digits: int) -> Column:
     return round_half_away(value, digits)
 
 
-@F.pandas_udf("double")
 def _normal_two_sided(z: pd.Series) -> pd.Series:
     # erfc keeps relative accuracy far into the tail, where 2 * (1 - Phi(z))
     # would cancel to zero.
@@ -35,4 +34,5 @@ def two_sided_normal_p(z: Column) -> Column:
     Spark SQL has no error function, so this is a vectorised pandas UDF; it
     runs on one row per tested attribute, never per reading.
     """
-    return _normal_two_sided(z)
+    # Built on first use: a pandas UDF needs an active session to parse its type.
+    return F.pandas_udf(_normal_two_sided, "double")(z)

@@ -44,7 +44,7 @@ DEFAULT_FEATURES = (
 KEY = "serial_number"
 
 
-def _reading(features: Sequence[str]) -> F.Column:
+def reading_order(features: Sequence[str]) -> F.Column:
     """The comparison order of readings of one drive, as one struct."""
     return F.struct(
         F.col("date"),
@@ -54,7 +54,7 @@ def _reading(features: Sequence[str]) -> F.Column:
     )
 
 
-def _unpack(col: str, features: Sequence[str]) -> list[F.Column]:
+def unpack_reading(col: str, features: Sequence[str]) -> list[F.Column]:
     return [
         F.col(f"{col}.model").alias("model"),
         F.col(f"{col}.date").alias("snapshot_date"),
@@ -68,7 +68,7 @@ def drive_flags(scope: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) ->
     return scope.groupBy(KEY).agg(
         F.max("failure").alias("ever_failed"),
         F.min(F.when(F.col("failure") == 1, F.col("date"))).alias("failure_date"),
-        F.max(_reading(features)).alias("latest"),
+        F.max(reading_order(features)).alias("latest"),
     )
 
 
@@ -106,14 +106,14 @@ def latest_before(
 
 def latest_healthy(flags: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
     """Drives whose greatest failure is 0, with their latest reading."""
-    return flags.where(F.col("ever_failed") == 0).select(KEY, *_unpack("latest", features))
+    return flags.where(F.col("ever_failed") == 0).select(KEY, *unpack_reading("latest", features))
 
 
 def last_before_failure(scope: DataFrame, flags: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
     """Failed drives with their last reading dated before the first failure day."""
     failed = flags.where(F.col("failure_date").isNotNull()).select(KEY, F.col("failure_date").alias("event_time"))
-    chosen = latest_before(scope, failed, _reading(features))
-    cols = _unpack("chosen", features)
+    chosen = latest_before(scope, failed, reading_order(features))
+    cols = unpack_reading("chosen", features)
     return chosen.select(KEY, cols[0], cols[1], F.col("event_time").alias("failure_date"), *cols[2:])
 
 

@@ -20,19 +20,20 @@ def pct(numerator: Column, denominator: Column, digits: int) -> Column:
     return round_half_away(value, digits)
 
 
-def _normal_two_sided(z: pd.Series) -> pd.Series:
-    # erfc keeps relative accuracy far into the tail, where 2 * (1 - Phi(z))
-    # would cancel to zero.
-    values = z.to_numpy(dtype="float64", na_value=np.nan)
-    out = np.array([math.erfc(v / math.sqrt(2.0)) if not math.isnan(v) else math.nan for v in values], dtype="float64")
-    return pd.Series(np.minimum(out, 1.0))
-
-
 def two_sided_normal_p(z: Column) -> Column:
     """``min(1, 2 * (1 - Phi(z)))`` computed as ``erfc(z / sqrt 2)``.
 
     Spark SQL has no error function, so this is a vectorised pandas UDF; it
-    runs on one row per tested attribute, never per reading.
+    runs on one row per tested attribute, never per reading.  The function is
+    local, so it is shipped to the Python workers by value and they need not
+    import this package.
     """
-    # Built on first use: a pandas UDF needs an active session to parse its type.
-    return F.pandas_udf(_normal_two_sided, "double")(z)
+
+    def normal_two_sided(values: pd.Series) -> pd.Series:
+        # erfc keeps relative accuracy far into the tail, where 2 * (1 - Phi(z))
+        # would cancel to zero.
+        arr = values.to_numpy(dtype="float64", na_value=np.nan)
+        out = np.array([math.erfc(v / math.sqrt(2.0)) if not math.isnan(v) else math.nan for v in arr], dtype="float64")
+        return pd.Series(np.minimum(out, 1.0))
+
+    return F.pandas_udf(normal_two_sided, "double")(z)

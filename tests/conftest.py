@@ -52,3 +52,9 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return data_dir("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")

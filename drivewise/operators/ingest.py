@@ -72,7 +72,10 @@ def write_curated(curated: DataFrame, quarantine: DataFrame, out_dir: str) -> Da
     tables.  Returns the curated table re-read with the input column order.
     """
     cols = curated.columns
-    curated.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated")
+    # Rebalance on date: adaptive execution sizes the write tasks, splitting
+    # a heavy day and merging light ones, so each date folder gets a few
+    # well-sized files rather than one per shuffle partition.
+    curated.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     spark = curated.sparkSession
     return spark.read.schema(curated.schema).parquet(f"{out_dir}/curated").select(*cols)

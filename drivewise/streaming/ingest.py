@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from drivewise.operators.ingest import curate, invalid_reason
 from drivewise.sources.tables import DRIVE_DAY_SCHEMA
-from drivewise.streaming.tables import read_batches, rewrite_dates, write_batch
+from drivewise.streaming.tables import read_batches, read_dated, rewrite_dates, write_batch
 
 
 def ingest_batch_handler(out: str):
@@ -54,7 +54,7 @@ def landing_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def curated_table(spark: SparkSession, out: str) -> DataFrame:
     """The curated drive-day table as it stands."""
-    return spark.read.schema(DRIVE_DAY_SCHEMA).parquet(f"{out}/curated").select(*DRIVE_DAY_SCHEMA.fieldNames())
+    return read_dated(spark, f"{out}/curated", DRIVE_DAY_SCHEMA).select(*DRIVE_DAY_SCHEMA.fieldNames())
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
@@ -62,5 +62,5 @@ def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType([*DRIVE_DAY_SCHEMA.fields, T.StructField("reason", T.StringType())])
     cols = schema.fieldNames()
     invalid = read_batches(spark, f"{out}/quarantine_invalid", schema).select(*cols)
-    conflict = spark.read.schema(schema).parquet(f"{out}/quarantine_conflict").select(*cols)
+    conflict = read_dated(spark, f"{out}/quarantine_conflict", schema).select(*cols)
     return invalid.unionByName(conflict)

@@ -8,7 +8,8 @@ key, the row of the highest batch -- merge on read, one aggregation.
 
 Date-partitioned tables: a batch rewrites only the date partitions it touched
 (dynamic partition overwrite), recomputed from every row landed for those
-dates; a touched date left with no rows is replaced by an empty partition.
+dates; a placeholder row per touched date makes sure a date left with no rows
+is rewritten too.
 """
 
 from __future__ import annotations
@@ -57,30 +58,33 @@ def update_log_writer(path: str):
     return handle
 
 
+PLACEHOLDER = "_placeholder"
+
+
 def rewrite_dates(result: DataFrame, path: str, dates: Sequence, date_col: str = "date") -> None:
     """Replace the ``date_col`` partitions listed in ``dates`` with ``result``.
 
     ``result`` holds the complete new rows of exactly those dates.  Partitions
-    of other dates are left alone.  A listed date with no row in ``result``
-    gets an empty partition, so stale rows never survive.
+    of other dates are left alone.  Each listed date also gets one placeholder
+    row, so a date left with no rows is still rewritten (to the placeholder
+    alone) in the same job and stale rows never survive; ``read_dated`` drops
+    the placeholders.
     """
     spark = result.sparkSession
+    marks = spark.createDataFrame([(d,) for d in dates], T.StructType([T.StructField(date_col, T.DateType())]))
+    filled = result.withColumn(PLACEHOLDER, F.lit(False)).unionByName(
+        marks.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True
+    )
     (
-        result.hint("rebalance", date_col)
+        filled.hint("rebalance", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
     )
-    written = {
-        r[0]
-        for r in spark.read.schema(result.schema).parquet(path)
-        .where(F.col(date_col).isin(list(dates)))
-        .select(date_col)
-        .distinct()
-        .collect()
-    }
-    empty = result.limit(0).drop(date_col)
-    for d in dates:
-        if d not in written:
-            empty.write.mode("overwrite").parquet(f"{path}/{date_col}={d.isoformat()}")
+
+
+def read_dated(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table kept by ``rewrite_dates``, without its placeholder rows."""
+    full = T.StructType([*schema.fields, T.StructField(PLACEHOLDER, T.BooleanType())])
+    return spark.read.schema(full).parquet(path).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)

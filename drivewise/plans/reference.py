@@ -12,6 +12,7 @@ from importlib import resources
 
 # Queries whose reference SQL file has another name than the query.
 SHARED_SQL = {
+    "exploration_job": "eligible_models",
     "ingest_drive_days": "curated_drive_days",
     "stream_ingest_drive_days": "curated_drive_days",
     "stream_failure_summary": "failure_summary",

@@ -56,3 +56,35 @@ def test_coefficients_solve_the_weighted_objective(spark, sf01):
     for i, f in enumerate(features):
         assert got[f] == pytest.approx(beta[i], rel=1e-3, abs=1e-6)
     assert got["(intercept)"] == pytest.approx(beta[-1], rel=1e-3, abs=1e-6)
+
+
+def test_scores_auc_and_report_follow_from_the_scores(spark, sf01):
+    scores = classification.logistic_scores(spark, sf01).collect()
+    assert scores and all(0.0 < r.probability < 1.0 for r in scores)
+    assert all(r.prediction == (1 if r.probability > 0.5 else 0) for r in scores)
+    pos = np.array([r.probability for r in scores if r.label == 1])
+    neg = np.array([r.probability for r in scores if r.label == 0])
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    auc = classification.logistic_roc_auc(spark, sf01).first()
+    assert auc.roc_auc == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    assert auc.n_test == len(scores)
+
+    y = np.array([r.label for r in scores])
+    p = np.array([r.prediction for r in scores])
+    report = {r.row_name: r for r in classification.classification_report(spark, sf01).collect()}
+    per = {}
+    for c in (0, 1):
+        tp = int(((p == c) & (y == c)).sum())
+        prec = tp / (p == c).sum() if (p == c).sum() else 0.0
+        rec = tp / (y == c).sum() if (y == c).sum() else 0.0
+        f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
+        per[c] = (prec, rec, f1, int((y == c).sum()))
+        r = report[str(c)]
+        assert (r.precision, r.recall, r.f1) == pytest.approx(per[c][:3])
+        assert r.support == per[c][3]
+    assert report["accuracy"].f1 == pytest.approx(float((p == y).mean()))
+    assert report["accuracy"].precision is None and report["accuracy"].support == len(y)
+    macro = report["macro avg"]
+    assert macro.f1 == pytest.approx((per[0][2] + per[1][2]) / 2)
+    weighted = report["weighted avg"]
+    assert weighted.recall == pytest.approx((per[0][1] * per[0][3] + per[1][1] * per[1][3]) / len(y))

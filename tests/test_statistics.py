@@ -35,9 +35,9 @@ def _u(x1: np.ndarray, x0: np.ndarray) -> float:
     return float(np.sum(below) + 0.5 * np.sum(upto - below))
 
 
-def _mw(snap: pd.DataFrame) -> dict:
+def _mw(snap: pd.DataFrame, features: list[str] = FEATURES) -> dict:
     out = {}
-    for f in FEATURES:
+    for f in features:
         x1 = snap.loc[snap.label == 1, f].dropna().to_numpy(dtype=float)
         x0 = snap.loc[snap.label == 0, f].dropna().to_numpy(dtype=float)
         if len(x1) == 0 or len(x0) == 0:

@@ -13,19 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivewise.functions.numeric import pct
+from drivewise.operators.sizing import broadcast_if_small
 
 
 def failure_summary_by_vendor(drive_days: DataFrame, drive_models: DataFrame) -> DataFrame:
     """Per catalog vendor (null for model texts not in the catalog).
 
-    The catalog is a fixed list of a few dozen models, so it is broadcast.
+    The readings are first reduced to one row per (model text, drive), so the
+    catalog join sees drives, not drive-days; the catalog is broadcast after a
+    size check.
     """
-    catalog = F.broadcast(drive_models.select("model", "vendor"))
-    joined = drive_days.select("model", "serial_number", "failure").join(catalog, "model", "left")
+    catalog = broadcast_if_small(drive_models.select("model", "vendor"))
+    per_drive = drive_days.groupBy("model", "serial_number").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("failure").alias("failures"),
+    )
+    joined = per_drive.join(catalog, "model", "left")
     agg = joined.groupBy("vendor").agg(
-        F.count(F.lit(1)).alias("drive_days"),
+        F.sum("n_rows").cast("bigint").alias("drive_days"),
         F.count_distinct("serial_number").alias("n_drives"),
-        F.coalesce(F.sum("failure"), F.lit(0)).cast("bigint").alias("failures"),
+        F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"),
     )
     return agg.withColumn("failure_rate_pct", pct(F.col("failures"), F.col("drive_days"), 4))
 
@@ -45,13 +52,13 @@ def uncatalogued_models(drive_days: DataFrame, drive_models: DataFrame) -> DataF
         F.count_distinct("serial_number").alias("n_drives"),
     )
     catalog = drive_models.select("model")
-    unknown = texts.join(F.broadcast(catalog), "model", "left_anti")
+    unknown = texts.join(broadcast_if_small(catalog), "model", "left_anti")
     keyed = catalog.groupBy(normalize_model_text(F.col("model")).alias("key")).agg(
         F.count(F.lit(1)).alias("n_match"),
         F.min("model").alias("candidate"),
     )
     matches = keyed.select("key", F.when(F.col("n_match") == 1, F.col("candidate")).alias("catalog_match"))
-    out = unknown.withColumn("key", normalize_model_text(F.col("model"))).join(F.broadcast(matches), "key", "left")
+    out = unknown.withColumn("key", normalize_model_text(F.col("model"))).join(broadcast_if_small(matches), "key", "left")
     return out.select("model", "n_rows", "n_drives", "catalog_match")
 
 

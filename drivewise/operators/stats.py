@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from drivewise.functions.numeric import round_half_away, two_sided_normal_p
 from drivewise.operators.ranks import exact_quantiles, rank_sum_table
+from drivewise.operators.sizing import broadcast_if_small
 
 SIGNIFICANCE = 0.05
 
@@ -211,12 +212,12 @@ def shortlist(tested: DataFrame, min_effect: float = 0.0) -> DataFrame:
 def attribute_report(tested: DataFrame, smart_attributes: DataFrame) -> DataFrame:
     """Rank-test rows labelled with the dictionary's attribute number and name.
 
-    The dictionary is a fixed list of a few dozen attributes, so it is broadcast.
+    The dictionary is broadcast after a size check.
     """
     names = smart_attributes.select(
         F.col("raw_column").alias("attribute"), "attribute_id", "attribute_name"
     )
-    return tested.join(F.broadcast(names), "attribute", "left").select(
+    return tested.join(broadcast_if_small(names), "attribute", "left").select(
         "attribute", "attribute_id", "attribute_name", "effect", "p_value",
         (F.col("p_value") < SIGNIFICANCE).alias("significant"),
         "healthy_median", "failed_median",

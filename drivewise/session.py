@@ -12,14 +12,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir`` (or the one set with
     ``SparkContext.setCheckpointDir``).  Every executor must be able to read
-    it, so a machine-local folder is never chosen here; a session without the
-    setting is an error.
+    it, so a machine-local temporary folder is never chosen here.  Where the
+    setting is absent, a folder under the session's warehouse directory is
+    used: Spark writes managed tables there, so it is already a location the
+    whole cluster shares.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            base = warehouse.rstrip("/") + "/_drivewise_shared"
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate "

@@ -177,3 +177,37 @@ def approx_daily_drives(drive_days: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("serial_number", rsd).alias("n_drives"),
         F.coalesce(F.sum("failure"), F.lit(0)).cast("bigint").alias("failures"),
     )
+
+
+# Two-sided 95 % standard normal quantile, used for the Poisson interval.
+Z_95 = 1.959963984540054
+
+
+def annualized_failure_rate(drive_days: DataFrame, z: float = Z_95) -> DataFrame:
+    """Per model text: failures per 100 drive-years with a 95 % interval.
+
+    drive_years = drive_days / 365.  The interval on the failure count k is
+    Byar's approximation to the exact Poisson interval:
+    lower = k (1 - 1/(9k) - z/(3 sqrt k))^3 (0 when k = 0),
+    upper = (k+1) (1 - 1/(9(k+1)) + z/(3 sqrt(k+1)))^3;
+    both are divided by drive_years like the count itself.  Rates are in
+    percent and rounded to 4 decimals.
+    """
+    agg = drive_days.groupBy("model").agg(
+        F.count(F.lit(1)).alias("drive_days"),
+        F.coalesce(F.sum("failure"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+    k = F.col("failures").cast("double")
+    k1 = k + F.lit(1.0)
+    lower = F.when(k > 0, k * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * k) - F.lit(z) / (F.lit(3.0) * F.sqrt(k)), 3)).otherwise(F.lit(0.0))
+    upper = k1 * F.pow(F.lit(1.0) - F.lit(1.0) / (F.lit(9.0) * k1) + F.lit(z) / (F.lit(3.0) * F.sqrt(k1)), 3)
+    years = F.col("drive_days") / F.lit(365.0)
+    return agg.select(
+        "model",
+        "drive_days",
+        years.alias("drive_years"),
+        "failures",
+        F.round(F.lit(100.0) * k / years, 4).alias("afr_pct"),
+        F.round(F.lit(100.0) * F.greatest(lower, F.lit(0.0)) / years, 4).alias("afr_low_pct"),
+        F.round(F.lit(100.0) * upper / years, 4).alias("afr_high_pct"),
+    )

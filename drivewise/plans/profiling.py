@@ -117,6 +117,11 @@ def failure_summary_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.failure_summary_by_vendor(read_drive_days(spark, base_dir), read_drive_models(spark, base_dir))
 
 
+def annualized_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model text: failures per 100 drive-years with a 95 % Poisson interval."""
+    return quality.annualized_failure_rate(read_drive_days(spark, base_dir).select("model", "failure"))
+
+
 def uncatalogued_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model texts absent from the catalog, with their normalised catalog match."""
     return quality.uncatalogued_models(read_drive_days(spark, base_dir), read_drive_models(spark, base_dir))

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivewise.operators import correlation, stats
+from drivewise.operators import correlation, stats, trend
 from drivewise.operators.snapshot import DEFAULT_FEATURES
 from drivewise.plans.snapshots import snapshot
-from drivewise.sources import read_smart_attributes
+from drivewise.sources import read_drive_days, read_smart_attributes
 
 
 def mann_whitney(spark: SparkSession, base_dir: str, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
@@ -99,3 +99,12 @@ def boxplot_stats(spark: SparkSession, base_dir: str, features: Sequence[str] =
 def attribute_report(spark: SparkSession, base_dir: str, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
     """Rank-test rows with SMART attribute numbers and names."""
     return stats.attribute_report(mann_whitney_p(spark, base_dir, features), read_smart_attributes(spark, base_dir))
+
+
+def attribute_trend_before_failure(
+    spark: SparkSession, base_dir: str, features: Sequence[str] = DEFAULT_FEATURES, horizon: int = 30
+) -> DataFrame:
+    """Per feature, outcome and day 1..horizon before failure (or before the
+    end of observation for healthy drives): drives reporting, median, p90."""
+    readings = read_drive_days(spark, base_dir).select("serial_number", "date", "failure", "ingest_ts", *features)
+    return trend.attribute_trend(readings, features, horizon)

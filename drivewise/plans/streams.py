@@ -5,7 +5,8 @@ deliveries are added to) as a stream, processes everything available, and
 returns its result table as it stands.  Pass the same ``out_dir`` again to
 continue after new deliveries or after a stop: the checkpoint under it holds
 the committed progress.  Without ``out_dir`` a new folder under the session's
-shared folder is used.
+shared folder is used.  The running aggregates compact their update logs
+every ``compact_every`` micro-batches.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from drivewise.streaming import counts
 from drivewise.streaming.ingest import curated_table, ingest_batch_handler
 from drivewise.streaming.runner import drive_day_stream, for_each_batch, run_to_end
 from drivewise.streaming.snapshot import current_snapshot, snapshot_batch_handler
-from drivewise.streaming.tables import update_log_writer
+from drivewise.streaming.tables import COMPACT_EVERY, update_log_writer
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else fresh_path(spark, name)
 
 
-def _run_aggregate(spark, base_dir, out, build, max_files_per_trigger):
+def _run_aggregate(spark, base_dir, out, build, keys, max_files_per_trigger, compact_every):
     stream = drive_day_stream(spark, base_dir, max_files_per_trigger)
     agg = build(stream)
-    run_to_end(for_each_batch(agg, update_log_writer(f"{out}/updates"), "update"), f"{out}/checkpoint")
+    writer = update_log_writer(f"{out}/updates", keys, compact_every)
+    run_to_end(for_each_batch(agg, writer, "update"), f"{out}/checkpoint")
     return agg.schema
 
 
@@ -46,39 +48,55 @@ def stream_ingest_drive_days(
 
 
 def stream_failure_summary(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Per-model drive-days, failures and failure rate, kept current over a stream."""
     out = _out(spark, out_dir, "stream-failure-summary")
-    schema = _run_aggregate(spark, base_dir, out, counts.model_totals, max_files_per_trigger)
+    schema = _run_aggregate(spark, base_dir, out, counts.model_totals, counts.MODEL_KEYS, max_files_per_trigger, compact_every)
     return counts.failure_summary_view(spark, f"{out}/updates", schema)
 
 
 def stream_daily_failure_counts(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Per day and model: drives reporting, rows and failures; a late row
     updates its own day however late it arrives."""
     out = _out(spark, out_dir, "stream-daily-counts")
-    schema = _run_aggregate(spark, base_dir, out, counts.drive_day_totals, max_files_per_trigger)
+    schema = _run_aggregate(spark, base_dir, out, counts.drive_day_totals, counts.DRIVE_DAY_KEYS, max_files_per_trigger, compact_every)
     return counts.daily_counts_view(spark, f"{out}/updates", schema)
 
 
 def stream_first_failure(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Each drive's first failure day, corrected when an earlier failure arrives late."""
     out = _out(spark, out_dir, "stream-first-failure")
-    schema = _run_aggregate(spark, base_dir, out, counts.first_failures, max_files_per_trigger)
+    schema = _run_aggregate(spark, base_dir, out, counts.first_failures, counts.DRIVE_KEYS, max_files_per_trigger, compact_every)
     return counts.first_failure_view(spark, f"{out}/updates", schema)
 
 
 def stream_latest_reading(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Latest reading of every drive; an older late row never replaces a newer one."""
     out = _out(spark, out_dir, "stream-latest-reading")
-    schema = _run_aggregate(spark, base_dir, out, counts.latest_readings, max_files_per_trigger)
+    schema = _run_aggregate(spark, base_dir, out, counts.latest_readings, counts.DRIVE_KEYS, max_files_per_trigger, compact_every)
     return counts.latest_reading_view(spark, f"{out}/updates", schema)
 
 

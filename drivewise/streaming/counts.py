@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivewise.functions.numeric import pct
-from drivewise.streaming.tables import current_rows, read_batches
+from drivewise.streaming.tables import current_table
+
+# Keys of the running aggregates (and of their update logs).
+MODEL_KEYS = ["model"]
+DRIVE_DAY_KEYS = ["date", "model", "serial_number"]
+DRIVE_KEYS = ["serial_number"]
+
 
 def ntz_micros(col: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp (no zone conversion)."""
@@ -27,7 +33,7 @@ def ntz_micros(col: Column) -> Column:
 
 def model_totals(stream: DataFrame) -> DataFrame:
     """Running drive_days and failures (nulls ignored) per model text."""
-    return stream.groupBy("model").agg(
+    return stream.groupBy(*MODEL_KEYS).agg(
         F.count(F.lit(1)).alias("drive_days"),
         F.sum("failure").cast("bigint").alias("failures"),
     )
@@ -36,7 +42,7 @@ def model_totals(stream: DataFrame) -> DataFrame:
 
 def failure_summary_view(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
     """Current per-model summary with the failure rate in percent (4 decimals)."""
-    cur = current_rows(read_batches(spark, log_path, schema), ["model"])
+    cur = current_table(spark, log_path, schema, MODEL_KEYS)
     return cur.withColumn("failure_rate_pct", pct(F.col("failures"), F.col("drive_days"), 4))
 
 
@@ -49,7 +55,7 @@ def drive_day_totals(stream: DataFrame) -> DataFrame:
     a distinct aggregate in the stream: it is the number of keys per
     (date, model).
     """
-    return stream.groupBy("date", "model", "serial_number").agg(
+    return stream.groupBy(*DRIVE_DAY_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("failure").cast("bigint").alias("failures"),
     )
@@ -58,7 +64,7 @@ def drive_day_totals(stream: DataFrame) -> DataFrame:
 
 def daily_counts_view(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
     """Current per (date, model): distinct drives, rows, failures and rate."""
-    cur = current_rows(read_batches(spark, log_path, schema), ["date", "model", "serial_number"])
+    cur = current_table(spark, log_path, schema, DRIVE_DAY_KEYS)
     agg = cur.groupBy("date", "model").agg(
         F.count(F.lit(1)).alias("n_drives"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),
@@ -74,7 +80,7 @@ def first_failures(stream: DataFrame) -> DataFrame:
     rows and how many there are.  A late, earlier failure lowers the minimum."""
     return (
         stream.where(F.col("failure") == 1)
-        .groupBy("serial_number")
+        .groupBy(*DRIVE_KEYS)
         .agg(
             F.min(F.struct("date", "model")).alias("first"),
             F.count(F.lit(1)).alias("n_failure_rows"),
@@ -85,7 +91,7 @@ def first_failures(stream: DataFrame) -> DataFrame:
 
 def first_failure_view(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
     """Current first failure day, its model text and failure-row count per drive."""
-    cur = current_rows(read_batches(spark, log_path, schema), ["serial_number"])
+    cur = current_table(spark, log_path, schema, DRIVE_KEYS)
     return cur.select(
         "serial_number",
         F.col("first.date").alias("failure_date"),
@@ -121,10 +127,10 @@ def latest_order() -> Column:
 
 def latest_readings(stream: DataFrame) -> DataFrame:
     """Per drive, its preferred reading so far; an older late row never wins."""
-    return stream.groupBy("serial_number").agg(F.min(latest_order()).alias("best"))
+    return stream.groupBy(*DRIVE_KEYS).agg(F.min(latest_order()).alias("best"))
 
 
 def latest_reading_view(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
     """Current latest reading per drive."""
-    cur = current_rows(read_batches(spark, log_path, schema), ["serial_number"])
+    cur = current_table(spark, log_path, schema, DRIVE_KEYS)
     return cur.select("serial_number", *[F.col(f"best.{c}").alias(c) for c in LATEST_COLUMNS])

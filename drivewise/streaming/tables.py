@@ -4,7 +4,10 @@ Update log: a streaming aggregation in update mode emits, per micro-batch,
 the new value of every key it changed.  Each batch's rows go to their own
 folder ``batch=<id>`` with overwrite, so a batch replayed after a restart
 replaces its own rows instead of adding to them.  The current table is, per
-key, the row of the highest batch -- merge on read, one aggregation.
+key, the row of the highest batch -- merge on read, one aggregation.  Every
+``compact_every`` batches the current rows are stored once more as a
+compacted table, and reads start from the latest one, so a read touches the
+batches since then, not the whole history.
 
 Date-partitioned tables: a batch rewrites only the date partitions it touched
 (dynamic partition overwrite), recomputed from every row landed for those
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,11 +53,56 @@ def current_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def update_log_writer(path: str):
-    """``foreachBatch`` handler that stores each batch of updated keys."""
+COMPACT_EVERY = 50
+COMPACTED = "_compacted"
+COMPACTED_DONE = "_compacted_done"
+
+
+def _last_compaction(spark: SparkSession, path: str) -> int | None:
+    """Highest batch id whose compaction finished, or None.
+
+    A compaction is finished once its marker row is committed; folders whose
+    names start with ``_`` are invisible to the batch log itself.
+    """
+    schema = T.StructType([T.StructField("upto", T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{COMPACTED_DONE}").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def current_table(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Current row per key of an update log: the last compacted table plus
+    the batches written after it (only those are read)."""
+    last = _last_compaction(spark, path)
+    log = read_batches(spark, path, schema)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COL) <= upto)
+        if last is not None and last > upto:
+            last = None
+    if last is None:
+        return current_rows(log, keys)
+    base = spark.read.schema(schema).parquet(f"{path}/{COMPACTED}/upto={last}").withColumn(BATCH_COL, F.lit(last).cast("long"))
+    return current_rows(base.unionByName(log.where(F.col(BATCH_COL) > last)), keys)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], upto: int) -> None:
+    """Store the current rows as of batch ``upto`` so later reads skip older
+    batches.  Rerunning it for the same batch rewrites the same folders."""
+    current_table(spark, path, schema, keys, upto).select(*schema.fieldNames()).write.mode("overwrite").parquet(
+        f"{path}/{COMPACTED}/upto={upto}"
+    )
+    spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").parquet(f"{path}/{COMPACTED_DONE}/upto={upto}")
+
+
+def update_log_writer(path: str, keys: Sequence[str] = (), compact_every: int = COMPACT_EVERY):
+    """``foreachBatch`` handler that stores each batch of updated keys and,
+    every ``compact_every`` batches, compacts the log by ``keys``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, path, batch.schema, keys, batch_id)
 
     return handle
 

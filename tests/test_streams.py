@@ -71,6 +71,15 @@ def test_snapshot_refresh_by_ingest_order(spark, base):
     assert_same(got, duck(_odd_dir(), SQL["incremental_snapshot_refresh"]))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_failure_counts", "stream_latest_reading"])
+def test_compacted_logs_give_the_same_result(spark, base, name):
+    _write(os.path.join(base, "drive_days.parquet"), _deliveries(base, "random", 5, seed=3))
+    # Compacting after every second batch: reads start from a compacted table.
+    got = STREAMS[name](spark, base, out_dir=os.path.join(base, "out"), max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(os.path.join(base, "out", "updates", "_compacted", "upto=3"))
+    assert_same(got, duck(_odd_dir(), SQL[name]))
+
+
 @pytest.mark.parametrize("name", ["stream_failure_summary", "stream_ingest_drive_days", "incremental_snapshot_refresh"])
 def test_resume_after_stop(spark, base, name):
     chunks = _deliveries(base, "random", 4, seed=11)

@@ -135,7 +135,10 @@ EXPORT_TEST_TO = datetime.date(2026, 2, 7)
 
 
 def export_condition() -> Column:
-    """The export condition of the registered job: one week of February 2026."""
+    """The default slice of the export: the week of 2026-02-01 to 2026-02-07.
+
+    Pass another condition (SQL text or a Column, ``"true"`` for every row)
+    to export a different slice."""
     return F.col("date").between(F.lit(EXPORT_TEST_FROM), F.lit(EXPORT_TEST_TO))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from drivewise.llm.words import PerWord, utf8
 
-ORDER, SHARED, DISCOUNT = 6, 3, 0.75
+ORDER, SHARED, DISCOUNT = 5, 3, 0.75
 
 
 @dataclass
@@ -85,13 +85,17 @@ def fit_ratio(grams: dict[int, dict[str, int]]) -> Model:
 
 
 def count_grams(labelled: DataFrame) -> dict[int, dict[str, int]]:
-    """Character n-gram counts of each class, added up on the executors."""
+    """Character n-gram counts of each class, added up on the executors.
+
+    A word counts once per document, so one text that repeats a name doesn't
+    make the name typical of its class.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams = (Counter(), Counter()), Counter()
         for batch in batches:
             for side, text in zip(batch.column("toxic").to_pylist(), utf8(batch), strict=True):
-                words[side].update(text.lower().split())
+                words[side].update(set(text.lower().split()))
         for side in (0, 1):
             for word, n in words[side].items():
                 text = f"^{word.decode('utf-8', 'replace')}$"

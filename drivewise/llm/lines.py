@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivewise.llm.components import components
+from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
 
 #: At a similarity of 0.8, a pair shares no band in one of 1,300 cases.
@@ -20,7 +20,7 @@ BANDS, ROWS = 10, 3
 #: Characters that a shingle takes from the next word.
 REACH = 8
 #: Buckets up to this size are compared pair by pair; larger ones with so many of their members.
-SMALL, CENTRES = 8, 4
+SMALL, CENTRES = 8, 6
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -49,14 +49,18 @@ def signatures(lines: DataFrame) -> DataFrame:
     return least.select("digest", F.explode(F.array(*keys)).alias("bucket"))
 
 
-def candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) within buckets, a number per line that doesn't grow with the bucket."""
+def all_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the members of small buckets."""
     small = members.where(F.col("size") <= SMALL).select("bucket", F.col("digest").alias("a"))
-    every = small.join(small.withColumnRenamed("a", "b"), "bucket").where("a < b").select("a", "b")
-    large = members.where(F.col("size") > SMALL).select("bucket", "digest", F.xxhash64(F.lit(turn), "bucket", "digest").alias("draw"))
-    centres = large.groupBy("bucket", F.pmod("draw", F.lit(CENTRES)).alias("part")).agg(F.min_by("digest", "draw").alias("b"))
-    stars = large.join(centres, "bucket").select(F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")).where("a != b")
-    return (every if turn == 0 else every.limit(0)).union(stars).distinct()
+    return small.join(small.withColumnRenamed("a", "b"), "bucket").where("a < b").select("a", "b").distinct()
+
+
+def stars(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with a few drawn centres of other components."""
+    drawn = members.withColumn("draw", F.xxhash64(F.lit(turn), "bucket", "digest"))
+    centres = drawn.groupBy("bucket", F.pmod("draw", F.lit(CENTRES)).alias("part")).agg(F.min_by(F.struct("digest", "component"), "draw").alias("centre"))
+    pairs = drawn.join(centres, "bucket").where("component != centre.component")
+    return pairs.select(F.least("digest", "centre.digest").alias("a"), F.greatest("digest", "centre.digest").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -83,20 +87,16 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = stored(banded.join(buckets, "bucket").select("bucket", "size", "digest"), "line-buckets")
     wanted = lines.join(members.select("digest").distinct(), "digest", "left_semi")
     texts = stored(shingles(wanted).groupBy("digest").agg(F.collect_set("h").alias("shingles")), "line-shingles")
-    links = stored(confirmed(candidates(members, 0), texts, percent), "line-links")
-    labels, open_buckets, turn = components(links), members.where(F.col("size") > SMALL), 0
-    while not open_buckets.isEmpty():
-        # Large buckets whose lines aren't all in one group yet get other centres, until these link nothing new.
-        turn += 1
-        named = open_buckets.join(labels.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        open_buckets = stored(open_buckets.join(mixed, "bucket", "left_semi"), "line-buckets")
-        more = stored(confirmed(candidates(open_buckets, turn), texts, percent).join(links, ["a", "b"], "left_anti"), "line-links")
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        labels = components(links)
-    return labels
+    found = components(confirmed(all_pairs(members), texts, percent)).withColumnRenamed("node", "digest")
+    labels = stored(texts.select("digest").join(found, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component")), "components")
+    open_buckets, turn = members.where(F.col("size") > SMALL), 0
+    while True:
+        # Large buckets whose lines aren't all in one group get other centres, until these link nothing more.
+        open_buckets = stored(unsettled(open_buckets.select("bucket", "digest"), labels), "line-buckets")
+        links = between(labels, confirmed(stars(open_buckets, turn), texts, percent))
+        if links.isEmpty():
+            return labels
+        labels, turn = merge(labels, links), turn + 1
 
 
 def deduplicate(docs: DataFrame, percent: int = 80) -> DataFrame:

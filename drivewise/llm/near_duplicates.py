@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivewise.llm.components import components
+from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
 from drivewise.llm.words import runs, shingles, utf8, word_hashes
 
@@ -164,20 +164,17 @@ def group(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     sets = stored(
         shingle_sets(docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi"), words).dropDuplicates(["digest"]), "shingle-sets"
     )
-    links = stored(compare(members, sets, percent, 0), "links")
-    labels, turn, open_buckets = components(links), 0, members.where("parts > 1")
+    found = components(compare(members, sets, percent, 0)).withColumnRenamed("node", "digest")
+    labels = sets.select("digest").join(found, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component"))
+    turn, open_buckets = 0, members.where("parts > 1")
     while not open_buckets.isEmpty():
         # Parts of one large bucket may still hold links between them: split it differently.
         turn += 1
-        named = open_buckets.join(labels.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        open_buckets = stored(open_buckets.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
-        more = stored(compare(open_buckets, sets, percent, turn), "links")
-        before = labels.select("component").distinct().count(), labels.count()
-        links = links.union(more)
-        labels = components(links)
-        if before == (labels.select("component").distinct().count(), labels.count()):
+        open_buckets = stored(unsettled(open_buckets.select("bucket", "parts", "digest"), labels), "buckets")
+        links = between(labels, compare(open_buckets, sets, percent, turn))
+        if links.isEmpty():
             break
+        labels = merge(labels, links)
     own = texts.select("digest", "first_id").join(labels.withColumnRenamed("node", "digest"), "digest", "left")
     least = own.where("component is not null").groupBy("component").agg(F.min("first_id").alias("least"))
     named = own.join(least, "component", "left").select("digest", F.coalesce("least", "first_id").alias("component_id"))

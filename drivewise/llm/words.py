@@ -36,7 +36,7 @@ class PerWord(dict):
 
     def learn(self, words: list[bytes]) -> None:
         """Make the values that `words` lack; afterwards all can be looked up."""
-        new = list(set(words).difference(self))
+        new = [x for x in set(words) if x not in self]
         if not new:
             return
         if len(self) + len(new) > self.limit and self:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
 
-#: At a similarity of 0.8, a pair shares no band in one of 1,300 cases.
-BANDS, ROWS = 10, 3
+#: At a similarity of 0.8, a pair shares no band in one of 550 cases.
+BANDS, ROWS = 12, 4
 #: Characters that a shingle takes from the next word.
 REACH = 8
 #: Buckets up to this size are compared pair by pair; larger ones with so many of their members.

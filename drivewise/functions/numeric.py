@@ -37,3 +37,13 @@ def two_sided_normal_p(z: Column) -> Column:
         return pd.Series(np.minimum(out, 1.0))
 
     return F.pandas_udf(normal_two_sided, "double")(z)
+
+
+def ntz_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp (no zone conversion).
+
+    Built from the parts of the wall time: functions that take a difference
+    of timestamps would first read them in the session's zone.
+    """
+    minutes = (F.unix_date(F.to_date(col)) * F.lit(24).cast("long") + F.hour(col)) * 60 + F.minute(col)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")

@@ -87,21 +87,22 @@ def class_weights(split: DataFrame) -> DataFrame:
 
 
 def train_scaling(rows: DataFrame, split: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Per feature (mean, std) over train rows; a zero std becomes 1.
+    """Per feature (mean, std) over train rows; a constant feature's std becomes 1.
 
-    One small aggregate; only two numbers per feature reach the driver.
+    One small aggregate; only a few numbers per feature reach the driver.
     """
     train = rows.join(split.where(~F.col("is_test")).select(KEY), KEY, "left_semi")
     aggs = []
     for f in features:
         aggs += [F.avg(F.col(f).cast("double")).alias(f"m_{f}"), F.stddev_pop(F.col(f).cast("double")).alias(f"s_{f}")]
+        aggs.append((F.min(f) < F.max(f)).alias(f"v_{f}"))
     stats = train.agg(*aggs).collect()[0]
     out = {}
     for f in features:
         mean, std = stats[f"m_{f}"], stats[f"s_{f}"]
         if mean is None:
             mean, std = 0.0, 1.0
-        out[f] = (float(mean), 1.0 if not std else float(std))
+        out[f] = (float(mean), float(std) if stats[f"v_{f}"] else 1.0)
     return out
 
 
@@ -165,6 +166,8 @@ def score(wide: DataFrame, features: Sequence[str], coefficients: Sequence[float
     margin = F.lit(float(intercept))
     for f, c in zip(features, coefficients):
         margin = margin + F.lit(float(c)) * F.col(f)
+    # Beyond a margin of 36 a double would round the probability to 0 or 1.
+    margin = F.least(F.greatest(margin, F.lit(-36.0)), F.lit(36.0))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     test = wide.where(F.col("is_test")).select(KEY, "label", prob.alias("probability"))
     return test.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0))
@@ -186,7 +189,7 @@ def classification_report(scores: DataFrame) -> DataFrame:
     """Precision, recall, f1, support per class, accuracy and averages."""
     c = scores.agg(
         *[
-            F.sum(F.when((F.col("label") == a) & (F.col("prediction") == p), 1).otherwise(0)).cast("double").alias(f"c{a}{p}")
+            F.count_if((F.col("label") == a) & (F.col("prediction") == p)).cast("double").alias(f"c{a}{p}")
             for a in (0, 1)
             for p in (0, 1)
         ]

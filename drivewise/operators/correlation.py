@@ -82,8 +82,10 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         F.covar_pop("x", "y").alias("cov"),
         F.stddev_pop("x").alias("sx"),
         F.stddev_pop("y").alias("sy"),
+        # Merged partial deviations of a constant aren't exactly 0; its extremes are equal.
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varied"),
     )
-    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    ok = (F.col("n") >= 2) & F.col("varied")
     rho = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
         ok, _clamp(F.col("cov") / (F.col("sx") * F.col("sy")))
     )

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivewise.functions.columns import normalized_columns
+from drivewise.functions.numeric import ntz_micros
 
 KEYS = ["serial_number", "date"]
 
@@ -51,7 +52,7 @@ def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     invalid = marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
 
     row = F.struct(*[F.col(c) for c in cols])
-    micros = F.unix_micros(F.col("ingest_ts").cast("timestamp"))
+    micros = ntz_micros(F.col("ingest_ts"))
     per_key = valid.groupBy(*KEYS).agg(
         F.max(F.struct(F.col("ingest_ts").alias("k"), row.alias("r"))).alias("hi"),
         F.min(F.struct((-micros).alias("k"), row.alias("r"))).alias("lo"),

@@ -8,7 +8,6 @@ headline table.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,18 +129,6 @@ def statistics_job(
     return stats.shortlist(tested)
 
 
-EXPORT_TEST_FROM = datetime.date(2026, 2, 1)
-EXPORT_TEST_TO = datetime.date(2026, 2, 7)
-
-
-def export_condition() -> Column:
-    """The default slice of the export: the week of 2026-02-01 to 2026-02-07.
-
-    Pass another condition (SQL text or a Column, ``"true"`` for every row)
-    to export a different slice."""
-    return F.col("date").between(F.lit(EXPORT_TEST_FROM), F.lit(EXPORT_TEST_TO))
-
-
 def parquet_slice(drive_days: DataFrame, condition: Column | str, out_path: str) -> DataFrame:
     """Write every column of the rows meeting ``condition`` (SQL text or a
     Column) to ``out_path``, overwriting it; rows whose condition is null are
@@ -150,10 +137,9 @@ def parquet_slice(drive_days: DataFrame, condition: Column | str, out_path: str)
     return snap_ops.write_once(drive_days.where(cond), out_path)
 
 
-def parquet_slice_export(spark: SparkSession, base_dir: str, condition: Column | str | None = None, out_path: str | None = None) -> DataFrame:
-    """Export a slice of the raw readings to a Parquet folder."""
-    cond = export_condition() if condition is None else condition
-    return parquet_slice(read_drive_days(spark, base_dir), cond, out_path or fresh_path(spark, "slice"))
+def parquet_slice_export(spark: SparkSession, base_dir: str, condition: Column | str = "true", out_path: str | None = None) -> DataFrame:
+    """Export the raw readings that meet a condition, by default all of them, to a Parquet folder."""
+    return parquet_slice(read_drive_days(spark, base_dir), condition, out_path or fresh_path(spark, "slice"))
 
 
 def ingest_drive_days(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,2 +1,2 @@
--- Every column of the readings dated 2026-02-01 to 2026-02-07.
-SELECT * FROM drive_days WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-02-07'
+-- Every column of all readings.
+SELECT * FROM drive_days

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivewise.functions.numeric import pct
+from drivewise.functions.numeric import ntz_micros, pct
 from drivewise.streaming.tables import current_table
 
 # Keys of the running aggregates (and of their update logs).
@@ -23,12 +23,6 @@ DRIVE_DAY_KEYS = ["date", "model", "serial_number"]
 DRIVE_KEYS = ["serial_number"]
 
 
-def ntz_micros(col: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp (no zone conversion)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, col)
-
-
 # --- per-model drive-days and failures ------------------------------------------------
 
 def model_totals(stream: DataFrame) -> DataFrame:

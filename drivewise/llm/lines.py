@@ -1,27 +1,38 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-Built-in DataFrame functions only.  A line's shingles are the characters of
-each word with the first ones of the next word.  MinHash bands over them find
-lines that may be alike, their Jaccard similarity is then computed exactly,
-and of every connected group of lines one occurrence stays: the first by
-document id.
+A line's shingles are its runs of eight characters.  MinHash bands over them
+find lines that may be alike, their Jaccard similarity is then computed
+exactly, and of every connected group of lines one occurrence stays: the first
+by document id.  Spark splits, shuffles and joins the lines; numpy hashes
+their characters, many lines at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
+from drivewise.llm.words import runs
 
 #: At a similarity of 0.8, a pair shares no band in one of 550 cases.
 BANDS, ROWS = 12, 4
-#: Characters that a shingle takes from the next word.
-REACH = 8
+#: Characters in a shingle; a shorter line is one shingle.
+WIDTH = 8
+#: Characters hashed at once, so that numpy's work stays in the processor's cache.
+CHUNK = 100_000
+#: Distinct lines that a task remembers, so as to hash a frequent line once.
+SEEN = 500_000
 #: Buckets up to this size are compared pair by pair; larger ones with so many of their members.
 SMALL, CENTRES = 8, 6
 
+FACTORS = np.random.default_rng(40503).integers(1, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
+
 
 def occurrences(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, line_no, digest and line for every line that has a visible character."""
@@ -32,21 +43,64 @@ def occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def shingles(lines: DataFrame) -> DataFrame:
-    """digest and h, one row per shingle."""
-    words = lines.select("digest", F.split("line", " ").alias("words"))
-    following = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(1)))
-    pairs = words.select("digest", F.explode(F.arrays_zip(F.col("words").alias("word"), following.alias("next"))).alias("x"))
-    return pairs.select("digest", F.xxhash64("x.word", F.substring("x.next", 1, REACH)).alias("h"))
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of the lines, one line after the other, and where each line's begin."""
+    padded = [x.ljust(WIDTH, "\0") for x in lines]
+    h = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    for step, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0xD6E8FEB86659FD93)):
+        h = h[:-step] * np.uint64(factor) + h[step:]
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xFF51AFD7ED558CCD)
+    ends = np.cumsum([len(x) for x in padded])
+    inside = np.ones(len(h), bool)
+    for back in range(1, WIDTH):
+        inside[ends[:-1] - back] = False
+    starts = np.concatenate([[0], ends[:-1]]) - (WIDTH - 1) * np.arange(len(lines))
+    return h[inside], starts
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row per line, one key per band."""
+    h, starts = shingles(lines)
+    top = (h >> np.uint64(32)).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(top * factor, starts) for factor in FACTORS]).astype(np.uint64)
+    return np.stack([runs(least[band * ROWS : (band + 1) * ROWS] + np.uint64(band), ROWS)[0] for band in range(BANDS)], 1)
+
+
+def chunks(lines: list[str]) -> Iterator[list[str]]:
+    """The lines in order, cut into lists of about `CHUNK` characters."""
+    part, size = [], 0
+    for line in lines:
+        part.append(line)
+        size += len(line)
+        if size >= CHUNK:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def decoded(batch: pa.RecordBatch, column: str) -> list[str]:
+    return [x.decode("utf-8", "replace") for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """digest and one key per band."""
-    # A random mask before taking the minimum puts the hashes into another random order.
-    masks = [(0x9E3779B97F4A7C15 * (i + 1) ** 3) % 2**63 for i in range(BANDS * ROWS)]
-    least = shingles(lines).groupBy("digest").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
-    keys = (F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS))
-    return least.select("digest", F.explode(F.array(*keys)).alias("bucket"))
+    """line_id and bucket, one row per band; each task gives a line once, or again after many others."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            if len(seen) > SEEN:
+                seen.clear()
+            new = {x: i for i, x in enumerate(batch.column("line_id").to_pylist()) if x not in seen}
+            seen.update(new)
+            if new:
+                texts = decoded(batch.select(["line"]).take(pa.array(new.values(), pa.int32())), "line")
+                keys = np.concatenate([band_keys(part) for part in chunks(texts)]).view(np.int64)
+                ids = np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], ["line_id", "bucket"])
+
+    return lines.select("line_id", "line").mapInArrow(work, "line_id long, bucket long")
 
 
 def all_pairs(members: DataFrame) -> DataFrame:
@@ -65,30 +119,54 @@ def stars(members: DataFrame, turn: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets are alike enough."""
-    both = pairs.join(texts.select(F.col("digest").alias("a"), F.col("shingles").alias("x")), "a").join(
-        texts.select(F.col("digest").alias("b"), F.col("shingles").alias("y")), "b"
+
+    def alike(x: str, y: str) -> bool:
+        # The smaller set can't be shared by more than its size.
+        low, high = sorted((np.unique(shingles([line])[0]) for line in (x, y)), key=len)
+        if 100 * len(low) < percent * len(high):
+            return False
+        shared = len(low) + len(high) - len(np.unique(np.concatenate([low, high])))
+        return 100 * shared >= percent * (len(low) + len(high) - shared)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [alike(x, y) for x, y in zip(decoded(batch, "x"), decoded(batch, "y"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+    return (
+        pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a")
+        .join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
+        .select("a", "b", "x", "y")
+        .mapInArrow(work, "a binary, b binary")
     )
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
+def candidates(lines: DataFrame) -> DataFrame:
+    """line_id and bucket of the lines that share a bucket with another line."""
+    banded = signatures(lines)
+    # Two plain numbers a bucket tell whether it holds different lines.
+    shared = banded.groupBy("bucket").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
+    return banded.join(shared.select("bucket"), "bucket", "left_semi").distinct()
 
 
 def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(node, component): the digests of different lines that are alike."""
-    lines = occurrences(docs)
-    banded = stored(signatures(lines), "line-bands")
+    lines = occurrences(docs).select("digest", "line", F.xxhash64("digest").alias("line_id"))
+    found = stored(candidates(lines), "line-bands")
+    texts = stored(lines.join(found.select("line_id").distinct(), "line_id", "left_semi").dropDuplicates(["digest"]), "line-texts")
     # Lines that are alike meet in several bands; of buckets with the same lines, one is enough.
     buckets = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("mark"))
-        .where("size > 1")
+        found.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.bit_xor("line_id").alias("mark"))
         .groupBy("size", "mark")
         .agg(F.min("bucket").alias("bucket"))
     )
-    members = stored(banded.join(buckets, "bucket").select("bucket", "size", "digest"), "line-buckets")
-    wanted = lines.join(members.select("digest").distinct(), "digest", "left_semi")
-    texts = stored(shingles(wanted).groupBy("digest").agg(F.collect_set("h").alias("shingles")), "line-shingles")
-    found = components(confirmed(all_pairs(members), texts, percent)).withColumnRenamed("node", "digest")
-    labels = stored(texts.select("digest").join(found, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component")), "components")
+    members = stored(found.join(buckets, "bucket").join(texts.select("line_id", "digest"), "line_id").select("bucket", "size", "digest"), "line-buckets")
+    linked = components(confirmed(all_pairs(members), texts, percent)).withColumnRenamed("node", "digest")
+    labels = stored(
+        texts.select("digest").join(linked, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component")),
+        "components",
+    )
     open_buckets, turn = members.where(F.col("size") > SMALL), 0
     while True:
         # Large buckets whose lines aren't all in one group get other centres, until these link nothing more.

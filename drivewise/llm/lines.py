@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
-from drivewise.llm.words import runs
+from drivewise.llm.words import distinct, runs
 
 #: At a similarity of 0.8, a pair shares no band in one of 550 cases.
 BANDS, ROWS = 12, 4
@@ -85,7 +85,7 @@ def decoded(batch: pa.RecordBatch, column: str) -> list[str]:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """line_id and bucket, one row per band; each task gives a line once, or again after many others."""
+    """line_id and one bucket per band; each task gives a line once, or again after many others."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -95,43 +95,52 @@ def signatures(lines: DataFrame) -> DataFrame:
             new = {x: i for i, x in enumerate(batch.column("line_id").to_pylist()) if x not in seen}
             seen.update(new)
             if new:
-                texts = decoded(batch.select(["line"]).take(pa.array(new.values(), pa.int32())), "line")
+                texts = decoded(batch.select(["line"]).take(pa.array(list(new.values()), pa.int32())), "line")
                 keys = np.concatenate([band_keys(part) for part in chunks(texts)]).view(np.int64)
-                ids = np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], ["line_id", "bucket"])
+                buckets = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), buckets], ["line_id", "buckets"])
 
-    return lines.select("line_id", "line").mapInArrow(work, "line_id long, bucket long")
+    return lines.select("line_id", "line").mapInArrow(work, "line_id long, buckets array<long>")
 
 
 def all_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the members of small buckets."""
-    small = members.where(F.col("size") <= SMALL).select("bucket", F.col("digest").alias("a"))
-    return small.join(small.withColumnRenamed("a", "b"), "bucket").where("a < b").select("a", "b").distinct()
+    """Pairs (a, b) of each bucket's members that are in different components."""
+    ends = [members.select("bucket", F.col("digest").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b")]
+    return ends[0].join(ends[1], "bucket").where("a < b and of_a != of_b").select("a", "b").distinct()
 
 
-def stars(members: DataFrame, turn: int) -> DataFrame:
+def stars(members: DataFrame, turn: int, centres: int) -> DataFrame:
     """Pairs (a, b) of each bucket's members with a few drawn centres of other components."""
     drawn = members.withColumn("draw", F.xxhash64(F.lit(turn), "bucket", "digest"))
-    centres = drawn.groupBy("bucket", F.pmod("draw", F.lit(CENTRES)).alias("part")).agg(F.min_by(F.struct("digest", "component"), "draw").alias("centre"))
-    pairs = drawn.join(centres, "bucket").where("component != centre.component")
+    chosen = drawn.groupBy("bucket", F.pmod("draw", F.lit(centres)).alias("part")).agg(F.min_by(F.struct("digest", "component"), "draw").alias("centre"))
+    pairs = drawn.join(chosen, "bucket").where("component != centre.component")
     return pairs.select(F.least("digest", "centre.digest").alias("a"), F.greatest("digest", "centre.digest").alias("b")).distinct()
 
 
+def alike(x: list[str], y: list[str], percent: int) -> np.ndarray:
+    """For each pair of lines, whether the Jaccard similarity of their shingle sets is high enough."""
+    sets = []
+    for side in (x, y):
+        h, starts = shingles(side)
+        pair = np.repeat(np.arange(len(side), dtype=np.uint64), np.diff(starts, append=len(h)))
+        # The pair's number leads, so that one sort keeps all pairs apart.
+        sets.append(distinct(pair << np.uint64(44) | h >> np.uint64(20)))
+    both = np.sort(np.concatenate(sets))
+    shared = both[1:][both[1:] == both[:-1]]
+    n_x, n_y, n = (np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=len(x)) for found in (*sets, shared))
+    return 100 * n >= percent * (n_x + n_y - n)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets are alike enough."""
 
-    def alike(x: str, y: str) -> bool:
-        # The smaller set can't be shared by more than its size.
-        low, high = sorted((np.unique(shingles([line])[0]) for line in (x, y)), key=len)
-        if 100 * len(low) < percent * len(high):
-            return False
-        shared = len(low) + len(high) - len(np.unique(np.concatenate([low, high])))
-        return 100 * shared >= percent * (len(low) + len(high) - shared)
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [alike(x, y) for x, y in zip(decoded(batch, "x"), decoded(batch, "y"), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+            x, y, at = decoded(batch, "x"), decoded(batch, "y"), 0
+            for part in chunks(x):
+                to = at + len(part)
+                yield batch.select(["a", "b"]).slice(at, len(part)).filter(pa.array(alike(part, y[at:to], percent)))
+                at = to
 
     return (
         pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a")
@@ -143,16 +152,22 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def candidates(lines: DataFrame) -> DataFrame:
     """line_id and bucket of the lines that share a bucket with another line."""
-    banded = signatures(lines)
+    banded = stored(signatures(lines), "line-bands").select("line_id", F.explode("buckets").alias("bucket"))
     # Two plain numbers a bucket tell whether it holds different lines.
     shared = banded.groupBy("bucket").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
     return banded.join(shared.select("bucket"), "bucket", "left_semi").distinct()
 
 
 def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(node, component): the digests of different lines that are alike."""
+    """(node, component): the digests of different lines that are alike.
+
+    Each bucket's lines are first compared with one of them, which settles
+    most buckets.  Where several components are left, small buckets are
+    compared pair by pair, and large ones with other centres until these link
+    nothing more.
+    """
     lines = occurrences(docs).select("digest", "line", F.xxhash64("digest").alias("line_id"))
-    found = stored(candidates(lines), "line-bands")
+    found = stored(candidates(lines), "line-buckets")
     texts = stored(lines.join(found.select("line_id").distinct(), "line_id", "left_semi").dropDuplicates(["digest"]), "line-texts")
     # Lines that are alike meet in several bands; of buckets with the same lines, one is enough.
     buckets = (
@@ -162,19 +177,18 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
     )
     members = stored(found.join(buckets, "bucket").join(texts.select("line_id", "digest"), "line_id").select("bucket", "size", "digest"), "line-buckets")
-    linked = components(confirmed(all_pairs(members), texts, percent)).withColumnRenamed("node", "digest")
+    linked = components(confirmed(stars(members.withColumn("component", F.col("digest")), 0, 1), texts, percent)).withColumnRenamed("node", "digest")
     labels = stored(
         texts.select("digest").join(linked, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component")),
         "components",
     )
-    open_buckets, turn = members.where(F.col("size") > SMALL), 0
-    while True:
-        # Large buckets whose lines aren't all in one group get other centres, until these link nothing more.
-        open_buckets = stored(unsettled(open_buckets.select("bucket", "digest"), labels), "line-buckets")
-        links = between(labels, confirmed(stars(open_buckets, turn), texts, percent))
-        if links.isEmpty():
-            return labels
+    mixed, turn = stored(unsettled(members, labels), "line-buckets"), 1
+    pairs = all_pairs(mixed.where(F.col("size") <= SMALL)).union(stars(mixed.where(F.col("size") > SMALL), turn, CENTRES))
+    while not (links := between(labels, confirmed(pairs, texts, percent))).isEmpty():
         labels, turn = merge(labels, links), turn + 1
+        mixed = stored(unsettled(mixed.where(F.col("size") > SMALL).drop("component"), labels), "line-buckets")
+        pairs = stars(mixed, turn, CENTRES)
+    return labels
 
 
 def deduplicate(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -62,7 +62,13 @@ def shingles(words: list[bytes], table: PerWord, size: int = 5) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     h = np.array(table.values_of(words), np.uint64)
-    return np.unique(runs(h, min(size, len(h))))
+    return distinct(runs(h, min(size, len(h))))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for 64-bit hashes a plain sort is several times as fast as ``np.unique``."""
+    found = np.sort(values)
+    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
 
 
 def runs(h: np.ndarray, size: int) -> np.ndarray:

@@ -153,6 +153,28 @@ def test_repeated_lines_stay_once(spark, docs, rows, empty):
     assert lines.deduplicate(empty).count() == 0
 
 
+def test_groups_of_lines_equal_all_pairs(spark):
+    rng = random.Random(12)
+    table = [text(rng, rng.randint(1, 30)) for _ in range(60)] + ["short", "x", "short"]
+    for k in range(120):
+        # Up to 40 variants of one line, so that some buckets are large.
+        words = table[k % 3 if k < 80 else k % 60].split()
+        words[rng.randrange(len(words))] = "".join(rng.choices("xyz", k=4))
+        table.append(" ".join(words))
+    sets = {x: {x[i : i + lines.WIDTH] for i in range(max(1, len(x) - lines.WIDTH + 1))} for x in table}
+    name = {x: x for x in sets}
+    for x, a in sets.items():
+        for y, b in sets.items():
+            # At this similarity, the bands miss one pair in 7,000.
+            if x < y and 100 * len(a & b) >= 85 * len(a | b) and name[x] != name[y]:
+                old, new = name[y], name[x]
+                name = {z: new if c == old else c for z, c in name.items()}
+    docs = spark.createDataFrame(list(enumerate(table)), "doc_id long, text string")
+    digests = {bytes(r.digest): r.line for r in lines.occurrences(docs).collect()}
+    got = {digests[bytes(r.node)]: digests[bytes(r.component)] for r in lines.groups(docs, 85).collect()}
+    assert {frozenset(y for y in sets if name[y] == name[x]) for x in sets} == {frozenset(y for y in sets if got.get(y, y) == got.get(x, x)) for x in sets}
+
+
 def test_notices_are_found_in_running_text(spark, docs, empty):
     rng = random.Random(4)
     table = [(i, f"{text(rng, 37 * i)} {notice}. {text(rng, 50)}") for i, (_, notice) in enumerate(licenses.NOTICES)]

@@ -1,8 +1,7 @@
 """Profiling of the raw drive-day panel.
 
 Every function takes DataFrames and returns a DataFrame; nothing is collected
-except schema-level lists (column names) and, in ``restrict_to_models``, a
-model list whose length is checked before it is used as a filter.
+except schema-level lists (column names).
 
 Grouped results here have one row per model text or per column, so the final
 ranking windows (which run over the whole, already-aggregated result) stay
@@ -22,8 +21,6 @@ from drivewise.functions.numeric import pct, round_half_away
 
 DEFAULT_THRESHOLDS = (5, 10, 15, 20, 30, 50)
 DEFAULT_MIN_FAILURES = 30
-# Model lists longer than this are applied as a join instead of an IN list.
-MAX_MODEL_LIST = 50_000
 
 
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
@@ -187,17 +184,10 @@ def eligible_models(summary: DataFrame, min_failures: int = 5) -> DataFrame:
 def restrict_to_models(df: DataFrame, models: DataFrame, model_col: str = "model") -> DataFrame:
     """Rows of ``df`` whose model text equals one of ``models.model`` exactly.
 
-    The model list is the result of a per-model aggregation.  Its length is
-    checked first: a list up to MAX_MODEL_LIST texts becomes a hash-set IN
-    filter evaluated inside the scan stage (no shuffle of the readings); a
-    longer one falls back to a semi join.
+    The models are joined to the readings; adaptive execution broadcasts them
+    where their measured size allows, so that the readings aren't shuffled.
     """
-    names = [r[0] for r in models.select(model_col).where(F.col(model_col).isNotNull()).distinct().limit(MAX_MODEL_LIST + 1).collect()]
-    if len(names) <= MAX_MODEL_LIST:
-        if not names:
-            return df.where(F.lit(False))
-        return df.where(F.col(model_col).isin(names))
-    return df.join(models.select(model_col).distinct(), model_col, "left_semi")
+    return df.join(models.select(model_col).distinct(), model_col, "left_semi").select(*df.columns)
 
 
 def null_fraction(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,37 +1,28 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-A line's shingles are its runs of eight characters.  MinHash bands over them
-find lines that may be alike, their Jaccard similarity is then computed
-exactly, and of every connected group of lines one occurrence stays: the first
-by document id.  Spark splits, shuffles and joins the lines; numpy hashes
-their characters, many lines at a time.
+A line's shingles are the eight characters from each word's start on.  MinHash
+bands over them find lines that may be alike, their Jaccard similarity is then
+computed exactly, and of every connected group of lines one occurrence stays:
+the first by document id.  All of it is built-in functions and joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import random
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
-from drivewise.llm.words import distinct, runs
 
-#: At a similarity of 0.8, a pair shares no band in one of 550 cases.
+#: At a similarity of 0.75, a pair shares no band in one of 90 cases; at 0.8, in one of 550.
 BANDS, ROWS = 12, 4
-#: Characters in a shingle; a shorter line is one shingle.
-WIDTH = 8
-#: Characters hashed at once, so that numpy's work stays in the processor's cache.
-CHUNK = 100_000
-#: Distinct lines that a task remembers, so as to hash a frequent line once.
-SEEN = 500_000
-#: Buckets up to this size are compared pair by pair; larger ones with so many of their members.
-SMALL, CENTRES = 8, 6
-
-FACTORS = np.random.default_rng(40503).integers(1, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
+#: What comes before a shingle: white space, or any letter of a script that may not put spaces between words.
+STARTS = r"(?s)[\s\x{250}-\x{10FFFF}](?=(\S.{0,7}))"
+#: Hashes and factors have 31 bits, so that their product fits a long.
+MASK = 2**31 - 1
+FACTORS = [random.Random(i).randrange(2**30 + 1, 2**31, 2) for i in range(BANDS * ROWS)]
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -43,111 +34,59 @@ def occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles of the lines, one line after the other, and where each line's begin."""
-    padded = [x.ljust(WIDTH, "\0") for x in lines]
-    h = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    for step, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0xD6E8FEB86659FD93)):
-        h = h[:-step] * np.uint64(factor) + h[step:]
-    h ^= h >> np.uint64(32)
-    h *= np.uint64(0xFF51AFD7ED558CCD)
-    ends = np.cumsum([len(x) for x in padded])
-    inside = np.ones(len(h), bool)
-    for back in range(1, WIDTH):
-        inside[ends[:-1] - back] = False
-    starts = np.concatenate([[0], ends[:-1]]) - (WIDTH - 1) * np.arange(len(lines))
-    return h[inside], starts
+def shingles(line: Column) -> Column:
+    """Eight characters, or what is left of the line, from each word's start on."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(STARTS), F.lit(1))
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row per line, one key per band."""
-    h, starts = shingles(lines)
-    top = (h >> np.uint64(32)).astype(np.uint32)
-    least = np.stack([np.minimum.reduceat(top * factor, starts) for factor in FACTORS]).astype(np.uint64)
-    return np.stack([runs(least[band * ROWS : (band + 1) * ROWS] + np.uint64(band), ROWS)[0] for band in range(BANDS)], 1)
+def signatures(lines: DataFrame) -> DataFrame:
+    """line_id and one bucket per band.
 
+    The minima of a line are merged before the shuffle and don't depend on how
+    often it occurs, so a frequent line weighs no more than its tasks.
+    """
+    parts = lines.select("line_id", F.explode(shingles(F.col("line"))).alias("shingle"))
+    hashed = parts.select("line_id", F.xxhash64("shingle").bitwiseAND(MASK).alias("h"))
+    least = [F.min(F.shiftright(F.col("h") * factor, 20).bitwiseAND(MASK)).alias(f"m{i}") for i, factor in enumerate(FACTORS)]
+    bands = [F.xxhash64(F.lit(band), *(f"m{i}" for i in range(band * ROWS, (band + 1) * ROWS))) for band in range(BANDS)]
+    return hashed.groupBy("line_id").agg(*least).select("line_id", F.array(*bands).alias("buckets"))
 
-def chunks(lines: list[str]) -> Iterator[list[str]]:
-    """The lines in order, cut into lists of about `CHUNK` characters."""
-    part, size = [], 0
-    for line in lines:
-        part.append(line)
-        size += len(line)
-        if size >= CHUNK:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
 
+def stars(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with one of them."""
+    centres = members.groupBy("bucket").agg(F.min("digest").alias("a"))
+    return members.join(centres, "bucket").where("digest != a").select("a", F.col("digest").alias("b")).distinct()
 
-def decoded(batch: pa.RecordBatch, column: str) -> list[str]:
-    return [x.decode("utf-8", "replace") for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
+def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of lines in different components that may be alike enough.
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """line_id and one bucket per band; each task gives a line once, or again after many others."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            if len(seen) > SEEN:
-                seen.clear()
-            new = {x: i for i, x in enumerate(batch.column("line_id").to_pylist()) if x not in seen}
-            seen.update(new)
-            if new:
-                texts = decoded(batch.select(["line"]).take(pa.array(list(new.values()), pa.int32())), "line")
-                keys = np.concatenate([band_keys(part) for part in chunks(texts)]).view(np.int64)
-                buckets = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
-                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), buckets], ["line_id", "buckets"])
-
-    return lines.select("line_id", "line").mapInArrow(work, "line_id long, buckets array<long>")
-
-
-def all_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each bucket's members that are in different components."""
-    ends = [members.select("bucket", F.col("digest").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b")]
-    return ends[0].join(ends[1], "bucket").where("a < b and of_a != of_b").select("a", "b").distinct()
-
-
-def stars(members: DataFrame, turn: int, centres: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's members with a few drawn centres of other components."""
-    drawn = members.withColumn("draw", F.xxhash64(F.lit(turn), "bucket", "digest"))
-    chosen = drawn.groupBy("bucket", F.pmod("draw", F.lit(centres)).alias("part")).agg(F.min_by(F.struct("digest", "component"), "draw").alias("centre"))
-    pairs = drawn.join(chosen, "bucket").where("component != centre.component")
-    return pairs.select(F.least("digest", "centre.digest").alias("a"), F.greatest("digest", "centre.digest").alias("b")).distinct()
-
-
-def alike(x: list[str], y: list[str], percent: int) -> np.ndarray:
-    """For each pair of lines, whether the Jaccard similarity of their shingle sets is high enough."""
-    sets = []
-    for side in (x, y):
-        h, starts = shingles(side)
-        pair = np.repeat(np.arange(len(side), dtype=np.uint64), np.diff(starts, append=len(h)))
-        # The pair's number leads, so that one sort keeps all pairs apart.
-        sets.append(distinct(pair << np.uint64(44) | h >> np.uint64(20)))
-    both = np.sort(np.concatenate(sets))
-    shared = both[1:][both[1:] == both[:-1]]
-    n_x, n_y, n = (np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=len(x)) for found in (*sets, shared))
-    return 100 * n >= percent * (n_x + n_y - n)
+    With each line's shingles in order of their frequency, two lines that are
+    alike share one near the start of both, and enough can follow it.  So no
+    pair is missed, and a passage that many lines hold makes no pairs.
+    """
+    parts = sets.select("digest", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = parts.groupBy("shingle").agg(F.count("*").alias("lines"))
+    order = Window.partitionBy("digest").orderBy("lines", "shingle")
+    starts = (
+        parts.join(counts, "shingle")
+        .withColumn("after", F.col("n") - F.row_number().over(order))
+        .where((F.col("lines") > 1) & (100 * (F.col("after") + 1) >= percent * F.col("n")))
+    )
+    starts = stored(starts.select("shingle", "digest", "component", "n", "after"), "line-starts")
+    ends = [starts.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in starts.columns[1:])) for x in "ab"]
+    enough = (100 + percent) * (1 + F.least("after_a", "after_b")) >= percent * (F.col("n_a") + F.col("n_b"))
+    pairs = ends[0].join(ends[1], "shingle").where("digest_a < digest_b and component_a != component_b").where(enough)
+    return pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets are alike enough."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y, at = decoded(batch, "x"), decoded(batch, "y"), 0
-            for part in chunks(x):
-                to = at + len(part)
-                yield batch.select(["a", "b"]).slice(at, len(part)).filter(pa.array(alike(part, y[at:to], percent)))
-                at = to
-
-    return (
-        pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a")
-        .join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
-        .select("a", "b", "x", "y")
-        .mapInArrow(work, "a binary, b binary")
+    sets = pairs.join(texts.select(F.col("digest").alias("a"), F.col("shingles").alias("x")), "a").join(
+        texts.select(F.col("digest").alias("b"), F.col("shingles").alias("y")), "b"
     )
+    shared = sets.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
+    return shared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
 def candidates(lines: DataFrame) -> DataFrame:
@@ -158,17 +97,18 @@ def candidates(lines: DataFrame) -> DataFrame:
     return banded.join(shared.select("bucket"), "bucket", "left_semi").distinct()
 
 
-def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(node, component): the digests of different lines that are alike.
 
     Each bucket's lines are first compared with one of them, which settles
-    most buckets.  Where several components are left, small buckets are
-    compared pair by pair, and large ones with other centres until these link
-    nothing more.
+    most buckets.  The lines of buckets that still hold several components are
+    then compared by their rarest shingles.
     """
     lines = occurrences(docs).select("digest", "line", F.xxhash64("digest").alias("line_id"))
     found = stored(candidates(lines), "line-buckets")
-    texts = stored(lines.join(found.select("line_id").distinct(), "line_id", "left_semi").dropDuplicates(["digest"]), "line-texts")
+    # Each line's text is hashed once; sets of numbers are quick to compare.
+    wanted = lines.join(found.select("line_id").distinct(), "line_id", "left_semi").distinct()
+    texts = stored(wanted.select("line_id", "digest", F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("shingles")), "line-sets")
     # Lines that are alike meet in several bands; of buckets with the same lines, one is enough.
     buckets = (
         found.groupBy("bucket")
@@ -176,22 +116,17 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .groupBy("size", "mark")
         .agg(F.min("bucket").alias("bucket"))
     )
-    members = stored(found.join(buckets, "bucket").join(texts.select("line_id", "digest"), "line_id").select("bucket", "size", "digest"), "line-buckets")
-    linked = components(confirmed(stars(members.withColumn("component", F.col("digest")), 0, 1), texts, percent)).withColumnRenamed("node", "digest")
+    members = stored(found.join(buckets, "bucket").join(texts.select("line_id", "digest"), "line_id").select("bucket", "digest"), "line-buckets")
+    linked = components(confirmed(stars(members), texts, percent)).withColumnRenamed("node", "digest")
     labels = stored(
         texts.select("digest").join(linked, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component")),
         "components",
     )
-    mixed, turn = stored(unsettled(members, labels), "line-buckets"), 1
-    pairs = all_pairs(mixed.where(F.col("size") <= SMALL)).union(stars(mixed.where(F.col("size") > SMALL), turn, CENTRES))
-    while not (links := between(labels, confirmed(pairs, texts, percent))).isEmpty():
-        labels, turn = merge(labels, links), turn + 1
-        mixed = stored(unsettled(mixed.where(F.col("size") > SMALL).drop("component"), labels), "line-buckets")
-        pairs = stars(mixed, turn, CENTRES)
-    return labels
+    mixed = unsettled(members, labels).select("digest", "component").distinct()
+    return merge(labels, between(labels, confirmed(rare_pairs(mixed.join(texts, "digest"), percent), texts, percent)))
 
 
-def deduplicate(docs: DataFrame, percent: int = 80) -> DataFrame:
+def deduplicate(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The documents with repeated lines taken out of `text`, and n_lines, n_removed.
 
     Lines count as repeated if they are equal or their shingle sets have a

@@ -161,7 +161,7 @@ def test_groups_of_lines_equal_all_pairs(spark):
         words = table[k % 3 if k < 80 else k % 60].split()
         words[rng.randrange(len(words))] = "".join(rng.choices("xyz", k=4))
         table.append(" ".join(words))
-    sets = {x: {x[i : i + lines.WIDTH] for i in range(max(1, len(x) - lines.WIDTH + 1))} for x in table}
+    sets = {x: {x[i : i + 8] for i in range(len(x)) if i == 0 or x[i - 1] == " "} for x in table}
     name = {x: x for x in sets}
     for x, a in sets.items():
         for y, b in sets.items():

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
 
-#: At a similarity of 0.75, a pair shares no band in one of 90 cases; at 0.8, in one of 550.
-BANDS, ROWS = 12, 4
+#: At a similarity of 0.8, a pair shares no band in one of 117 cases; at 0.85, in one of 770.
+BANDS, ROWS = 9, 4
 #: What comes before a shingle: white space, or any letter of a script that may not put spaces between words.
 STARTS = r"(?s)[\s\x{250}-\x{10FFFF}](?=(\S.{0,7}))"
 #: Hashes and factors have 31 bits, so that their product fits a long.
@@ -92,12 +92,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def candidates(lines: DataFrame) -> DataFrame:
     """line_id and bucket of the lines that share a bucket with another line."""
     banded = stored(signatures(lines), "line-bands").select("line_id", F.explode("buckets").alias("bucket"))
-    # Two plain numbers a bucket tell whether it holds different lines.
-    shared = banded.groupBy("bucket").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
-    return banded.join(shared.select("bucket"), "bucket", "left_semi").distinct()
+    # Few buckets are shared.  Once they are written, Spark knows their size and need not shuffle all others for the join.
+    shared = stored(banded.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
+    return banded.join(shared, "bucket", "left_semi")
 
 
-def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
+def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(node, component): the digests of different lines that are alike.
 
     Each bucket's lines are first compared with one of them, which settles
@@ -107,8 +107,9 @@ def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     lines = occurrences(docs).select("digest", "line", F.xxhash64("digest").alias("line_id"))
     found = stored(candidates(lines), "line-buckets")
     # Each line's text is hashed once; sets of numbers are quick to compare.
-    wanted = lines.join(found.select("line_id").distinct(), "line_id", "left_semi").distinct()
-    texts = stored(wanted.select("line_id", "digest", F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("shingles")), "line-sets")
+    wanted = lines.join(stored(found.select("line_id").distinct(), "line-ids"), "line_id", "left_semi").distinct()
+    hashes = F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x)))
+    texts = stored(wanted.select("line_id", "digest", hashes.alias("shingles")), "line-sets")
     # Lines that are alike meet in several bands; of buckets with the same lines, one is enough.
     buckets = (
         found.groupBy("bucket")
@@ -126,7 +127,7 @@ def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     return merge(labels, between(labels, confirmed(rare_pairs(mixed.join(texts, "digest"), percent), texts, percent)))
 
 
-def deduplicate(docs: DataFrame, percent: int = 75) -> DataFrame:
+def deduplicate(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with repeated lines taken out of `text`, and n_lines, n_removed.
 
     Lines count as repeated if they are equal or their shingle sets have a

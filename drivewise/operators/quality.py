@@ -9,6 +9,8 @@ execution broadcasts it when its measured size allows and shuffles otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +18,20 @@ from drivewise.functions.numeric import pct
 from drivewise.operators.sizing import broadcast_if_small
 
 
-def failure_summary_by_vendor(drive_days: DataFrame, drive_models: DataFrame) -> DataFrame:
-    """Per catalog vendor (null for model texts not in the catalog).
+def failures_by_catalog(drive_days: DataFrame, drive_models: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Failures and rate per value of catalog columns (null for model texts not in the catalog).
 
     The readings are first reduced to one row per (model text, drive), so the
     catalog join sees drives, not drive-days; the catalog is broadcast after a
     size check.
     """
-    catalog = broadcast_if_small(drive_models.select("model", "vendor"))
+    catalog = broadcast_if_small(drive_models.select("model", *columns))
     per_drive = drive_days.groupBy("model", "serial_number").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("failure").alias("failures"),
     )
     joined = per_drive.join(catalog, "model", "left")
-    agg = joined.groupBy("vendor").agg(
+    agg = joined.groupBy(*columns).agg(
         F.sum("n_rows").cast("bigint").alias("drive_days"),
         F.count_distinct("serial_number").alias("n_drives"),
         F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"),

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivewise.functions.numeric import pct
-from drivewise.operators import classify, correlation, ingest, profile, stats, survival
+from drivewise.operators import classify, correlation, ingest, profile, register, stats, survival
 from drivewise.operators import snapshot as snap_ops
 from drivewise.plans.classification import prepare
 from drivewise.session import fresh_path
-from drivewise.sources import read_drive_days
+from drivewise.sources import read_drive_days, read_drive_models
 
 EXPLORATION_THRESHOLDS = (10, 20, 30, 40, 50, 60, 100)
 MIN_FAILURES = 30
@@ -150,6 +150,12 @@ def ingest_drive_days(spark: SparkSession, base_dir: str, out_dir: str | None =
     return ingest.write_curated(curated, quarantine, out)
 
 
+def drive_register(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the register of all drives: catalog identity and whether each is active, failed or silent."""
+    found = register.drive_register(read_drive_days(spark, base_dir), read_drive_models(spark, base_dir))
+    return snap_ops.write_once(found, out_path or fresh_path(spark, "drive-register"))
+
+
 def survival_curve_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kaplan-Meier survival per model over days observed."""
     return survival.survival_curve_by_model(read_drive_days(spark, base_dir).select("serial_number", "model", "date", "failure"))

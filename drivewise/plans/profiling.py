@@ -114,7 +114,12 @@ def raw_norm_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failure_summary_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drive-days, drives, failures and rate per catalog vendor."""
-    return quality.failure_summary_by_vendor(read_drive_days(spark, base_dir), read_drive_models(spark, base_dir))
+    return quality.failures_by_catalog(read_drive_days(spark, base_dir), read_drive_models(spark, base_dir), ["vendor"])
+
+
+def failure_rate_by_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drive-days, drives, failures and rate per nominal capacity and interface."""
+    return quality.failures_by_catalog(read_drive_days(spark, base_dir), read_drive_models(spark, base_dir), ["capacity_bytes", "interface"])
 
 
 def annualized_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-A line's shingles are the eight characters from each word's start on.  MinHash
-bands over them find lines that may be alike, their Jaccard similarity is then
-computed exactly, and of every connected group of lines one occurrence stays:
-the first by document id.  All of it is built-in functions and joins.
+A line's shingles are its runs of eight characters.  MinHash bands over them
+find lines that may be alike, their Jaccard similarity is then computed
+exactly, and of every connected group of lines one occurrence stays: the first
+by document id.  All of it is built-in functions and joins.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from drivewise.llm.tables import stored
 
 #: At a similarity of 0.8, a pair shares no band in one of 117 cases; at 0.85, in one of 770.
 BANDS, ROWS = 9, 4
-#: What comes before a shingle: white space, or any letter of a script that may not put spaces between words.
-STARTS = r"(?s)[\s\x{250}-\x{10FFFF}](?=(\S.{0,7}))"
+#: Any character and the shingle that it starts; a line of fewer than eight characters is one shingle.
+SHINGLE = r"(?s)(?=(.{8}|\A.{1,7}\z))."
 #: Hashes and factors have 31 bits, so that their product fits a long.
 MASK = 2**31 - 1
 FACTORS = [random.Random(i).randrange(2**30 + 1, 2**31, 2) for i in range(BANDS * ROWS)]
@@ -35,8 +35,8 @@ def occurrences(docs: DataFrame) -> DataFrame:
 
 
 def shingles(line: Column) -> Column:
-    """Eight characters, or what is left of the line, from each word's start on."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(STARTS), F.lit(1))
+    """All runs of eight characters, in order."""
+    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     alike share one near the start of both, and enough can follow it.  So no
     pair is missed, and a passage that many lines hold makes no pairs.
     """
-    parts = sets.select("digest", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    distinct = F.explode(F.array_distinct(shingles(F.col("line"))))
+    parts = sets.select("digest", "component", "n", distinct.alias("text")).withColumn("shingle", F.xxhash64("text")).drop("text")
     counts = parts.groupBy("shingle").agg(F.count("*").alias("lines"))
     order = Window.partitionBy("digest").orderBy("lines", "shingle")
     starts = (
@@ -82,11 +83,11 @@ def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets are alike enough."""
-    sets = pairs.join(texts.select(F.col("digest").alias("a"), F.col("shingles").alias("x")), "a").join(
-        texts.select(F.col("digest").alias("b"), F.col("shingles").alias("y")), "b"
-    )
-    shared = sets.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return shared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
+    ends = [texts.select(F.col("digest").alias(x), F.col("n").alias(f"n_{x}"), F.col("line").alias(f"line_{x}")) for x in "ab"]
+    # Sets of too different sizes can't be alike, which spares their comparison.
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    shared = F.size(F.array_intersect(shingles(F.col("line_a")), shingles(F.col("line_b"))))
+    return pairs.join(ends[0], "a").join(ends[1], "b").where(near & ((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))).select("a", "b")
 
 
 def candidates(lines: DataFrame) -> DataFrame:
@@ -106,10 +107,8 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     lines = occurrences(docs).select("digest", "line", F.xxhash64("digest").alias("line_id"))
     found = stored(candidates(lines), "line-buckets")
-    # Each line's text is hashed once; sets of numbers are quick to compare.
     wanted = lines.join(stored(found.select("line_id").distinct(), "line-ids"), "line_id", "left_semi").distinct()
-    hashes = F.array_distinct(F.transform(shingles(F.col("line")), lambda x: F.xxhash64(x)))
-    texts = stored(wanted.select("line_id", "digest", hashes.alias("shingles")), "line-sets")
+    texts = stored(wanted.withColumn("n", F.size(F.array_distinct(shingles(F.col("line"))))), "line-texts")
     # Lines that are alike meet in several bands; of buckets with the same lines, one is enough.
     buckets = (
         found.groupBy("bucket")

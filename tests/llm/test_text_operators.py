@@ -153,6 +153,12 @@ def test_repeated_lines_stay_once(spark, docs, rows, empty):
     assert lines.deduplicate(empty).count() == 0
 
 
+def test_lines_of_one_word_differ_after_their_first_characters(spark):
+    table = ["https://a.org/1", "https://b.org/2", "1234567890123", "1234567899999", "internationally known", "internationalism knowledge", "𝒳𝒴𝒵abcde1", "𝒳𝒴𝒵abcde234567"]
+    got = lines.deduplicate(spark.createDataFrame(list(enumerate(table)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(table))
+
+
 def test_groups_of_lines_equal_all_pairs(spark):
     rng = random.Random(12)
     table = [text(rng, rng.randint(1, 30)) for _ in range(60)] + ["short", "x", "short"]
@@ -161,7 +167,7 @@ def test_groups_of_lines_equal_all_pairs(spark):
         words = table[k % 3 if k < 80 else k % 60].split()
         words[rng.randrange(len(words))] = "".join(rng.choices("xyz", k=4))
         table.append(" ".join(words))
-    sets = {x: {x[i : i + 8] for i in range(len(x)) if i == 0 or x[i - 1] == " "} for x in table}
+    sets = {x: {x[i : i + 8] for i in range(max(1, len(x) - 7))} for x in table}
     name = {x: x for x in sets}
     for x, a in sets.items():
         for y, b in sets.items():

@@ -2,8 +2,9 @@
 
 Built-in DataFrame functions only.  Rules are looked up by host and all its
 parent domains.  Pages that redirect to each other or name a common canonical
-address form one group: an address without a rule of its own takes over the
-group's decision, where an explicit allow outweighs any block.
+address form one group, with the addresses they lead to even if these are no
+pages of the table: an address without a rule of its own takes over the group's
+decision, where an explicit allow outweighs any block.
 """
 
 from __future__ import annotations
@@ -31,18 +32,39 @@ def address(url: Column) -> Column:
     return F.when(part(url, 1) != "", F.concat(part(url, 1), part(url, 2), part(url, 3)))
 
 
+def without_dots(path: Column) -> Column:
+    """The path after following its ``.`` and ``..`` steps."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    follow = lambda done, x: F.when(x == ".", done).when(x == "..", up(done)).otherwise(F.concat(done, F.array(x)))
+    return F.when(path.contains("/."), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), follow), "/")).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a page's link leads to; null if it is none of a page."""
+    host, path = F.concat(F.lit("http://"), part(url, 1)), part(url, 2)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "(?s)^.*/", 0))
+    whole = (
+        F.when(target.startswith("/"), F.concat(host, target))
+        .when(target.startswith("?"), F.concat(host, path, target))
+        .when(~target.startswith("#"), F.concat(host, folder, target))
+    )
+    inside = F.when(part(url, 1) != "", F.concat(part(whole, 1), without_dots(part(whole, 2)), part(whole, 3)))
+    return (
+        F.when(target.startswith("//"), address(F.concat(F.lit("http:"), target)))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.rlike("^[^:]*://"), address(target)))
+        .otherwise(inside)
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges (a, b) from each page's address to its canonical one and its redirect's target."""
-    url, targets = F.col("url"), []
+    targets = []
     for word, pattern in (("canonical", CANONICAL), ("refresh", REFRESH)):
         hinted = F.col("html").contains(word) | F.col("html").contains(word.upper()) | F.col("html").contains(word.capitalize())
         targets.append(F.when(hinted, F.regexp_extract("html", pattern, 1)))
-    target = F.col("target")
-    whole = F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(F.lit("http://"), part(url, 1), target)
-    )
     found = pages.select("url", F.explode(F.array(*targets)).alias("target")).where("target != ''")
-    return found.select(address(url).alias("a"), address(whole).alias("b")).where("a is not null and b is not null")
+    return found.select(address(F.col("url")).alias("a"), resolved(F.col("target"), F.col("url")).alias("b")).where("a is not null and b is not null")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -77,8 +99,10 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     gets `default`, as does any address whose group has no decision.
     """
     pages = pages.select("page_id", "url", "html")
-    matched = stored(match_rules(pages.select("url").where("url is not null").distinct(), rules), "matched-urls")
-    groups = components(page_links(pages)).withColumnRenamed("node", "address")
+    links = stored(page_links(pages), "page-links")
+    urls = pages.select("url").where("url is not null").union(links.select(F.concat(F.lit("http://"), "b")))
+    matched = stored(match_rules(urls.distinct(), rules), "matched-urls")
+    groups = components(links).withColumnRenamed("node", "address")
     ruled = matched.where("ruled is not null").select(address(F.col("url")).alias("address"), "ruled")
     decided = (
         groups.join(ruled, "address")

@@ -202,6 +202,21 @@ def test_aliases_share_decisions_and_an_allow_wins(spark):
     assert (got[1].host, got[1].path, got[1].rule, got[6].host, got[8].rule) == ("a.example.com", "/en/x", "example.com/en/", "", None)
 
 
+def test_links_lead_to_rules_of_addresses_that_are_no_pages(spark):
+    link = '<meta http-equiv="refresh" content="0; url={}">'
+    targets = {
+        "http://a.org/1": ("http://c.org/bad/1", "block"), "http://b.org/1": ("//c.org/bad/good/1", "allow"), "http://c.org/x/1": ("../bad/2", "block"),
+        "http://c.org/new": ("bad/page.html", "block"), "http://c.org": ("./bad/3", "block"), "http://c.org/q": ("?id=2", "block"),
+        "http://c.org/q?id=2": ("/x/../bad/4", "block"), "http://c.org/y": ("mailto:c.org/bad/", None), "http://c.org/z": ("/go?u=http://c.org/bad/", None),
+        "http://c.org/bad": ("#bad/", None), "http://c.org/w/": ("../../../bad/5", "block"), "http://c.org/x/y/v": ("..", None),
+    }
+    pages = [(i, url, link.format(target)) for i, (url, (target, _)) in enumerate(targets.items())]
+    rules = spark.createDataFrame([("c.org/bad/", "block"), ("c.org/bad/good/", "allow")], "rule string, verdict string")
+    got = {r.page_id: r for r in url_filters.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    assert {url: got[i].group_verdict for i, url, _ in pages} == {url: verdict for url, (_, verdict) in targets.items()}
+    assert all(got[i].verdict == (targets[url][1] or "allow") for i, url, _ in pages)
+
+
 def test_toxic_texts_score_higher_on_unseen_rows(spark, empty):
     rng = random.Random(6)
     # Invented insults, so that no real ones are needed.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from drivewise.llm.components import between, components, merge, unsettled
 from drivewise.llm.tables import stored
 
-#: At a similarity of 0.8, a pair shares no band in one of 117 cases; at 0.85, in one of 770.
-BANDS, ROWS = 9, 4
+#: At a similarity of 0.75, a pair shares no band in one of 1,300 cases; at 0.8, in one of 22,000.
+BANDS, ROWS = 19, 4
 #: Any character and the shingle that it starts; a line of fewer than eight characters is one shingle.
 SHINGLE = r"(?s)(?=(.{8}|\A.{1,7}\z))."
 #: Hashes and factors have 31 bits, so that their product fits a long.
@@ -45,8 +45,11 @@ def signatures(lines: DataFrame) -> DataFrame:
     The minima of a line are merged before the shuffle and don't depend on how
     often it occurs, so a frequent line weighs no more than its tasks.
     """
-    parts = lines.select("line_id", F.explode(shingles(F.col("line"))).alias("shingle"))
-    hashed = parts.select("line_id", F.xxhash64("shingle").bitwiseAND(MASK).alias("h"))
+    # With four bytes to each character, a shingle is cut out without reading what comes before it.
+    wide = lines.select("line_id", F.encode("line", "UTF-32").alias("wide"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("wide") - 31, F.lit(1)), F.lit(4))
+    parts = wide.select("line_id", "wide", F.explode(starts).alias("at"))
+    hashed = parts.select("line_id", F.xxhash64(F.substring("wide", F.col("at"), 32)).bitwiseAND(MASK).alias("h"))
     least = [F.min(F.shiftright(F.col("h") * factor, 20).bitwiseAND(MASK)).alias(f"m{i}") for i, factor in enumerate(FACTORS)]
     bands = [F.xxhash64(F.lit(band), *(f"m{i}" for i in range(band * ROWS, (band + 1) * ROWS))) for band in range(BANDS)]
     return hashed.groupBy("line_id").agg(*least).select("line_id", F.array(*bands).alias("buckets"))
@@ -61,23 +64,28 @@ def stars(members: DataFrame) -> DataFrame:
 def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of lines in different components that may be alike enough.
 
-    With each line's shingles in order of their frequency, two lines that are
-    alike share one near the start of both, and enough can follow it.  So no
-    pair is missed, and a passage that many lines hold makes no pairs.
+    With each line's shingles in one order for all, two lines that are alike
+    share one near the start of both, and enough can follow it.  So no pair is
+    missed.  Shingles of a single component come first, as they make no pairs,
+    then rare ones; a passage that many lines hold comes last.
     """
     distinct = F.explode(F.array_distinct(shingles(F.col("line"))))
     parts = sets.select("digest", "component", "n", distinct.alias("text")).withColumn("shingle", F.xxhash64("text")).drop("text")
-    counts = parts.groupBy("shingle").agg(F.count("*").alias("lines"))
-    order = Window.partitionBy("digest").orderBy("lines", "shingle")
+    named = F.xxhash64("component")
+    counts = parts.groupBy("shingle").agg(F.count("*").alias("lines"), (F.min(named) != F.max(named)).alias("linking"))
+    order = Window.partitionBy("digest").orderBy("linking", "lines", "shingle")
     starts = (
         parts.join(counts, "shingle")
         .withColumn("after", F.col("n") - F.row_number().over(order))
-        .where((F.col("lines") > 1) & (100 * (F.col("after") + 1) >= percent * F.col("n")))
+        .where(F.col("linking") & (100 * (F.col("after") + 1) >= percent * F.col("n")))
     )
     starts = stored(starts.select("shingle", "digest", "component", "n", "after"), "line-starts")
     ends = [starts.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in starts.columns[1:])) for x in "ab"]
+    # Of two lines, the shorter must have most of its shingles in the other, so theirs meet still nearer its start.
+    shorter = ends[0].where((100 + percent) * (F.col("after_a") + 1) >= 2 * percent * F.col("n_a"))
+    ordered = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("digest_a") < F.col("digest_b")))
     enough = (100 + percent) * (1 + F.least("after_a", "after_b")) >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = ends[0].join(ends[1], "shingle").where("digest_a < digest_b and component_a != component_b").where(enough)
+    pairs = shorter.join(ends[1], "shingle").where("component_a != component_b").where(ordered & enough)
     return pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
 
 
@@ -98,7 +106,7 @@ def candidates(lines: DataFrame) -> DataFrame:
     return banded.join(shared, "bucket", "left_semi")
 
 
-def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(node, component): the digests of different lines that are alike.
 
     Each bucket's lines are first compared with one of them, which settles
@@ -126,7 +134,7 @@ def groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     return merge(labels, between(labels, confirmed(rare_pairs(mixed.join(texts, "digest"), percent), texts, percent)))
 
 
-def deduplicate(docs: DataFrame, percent: int = 80) -> DataFrame:
+def deduplicate(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The documents with repeated lines taken out of `text`, and n_lines, n_removed.
 
     Lines count as repeated if they are equal or their shingle sets have a

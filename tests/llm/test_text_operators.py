@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import random
 import zlib
@@ -153,6 +154,11 @@ def test_repeated_lines_stay_once(spark, docs, rows, empty):
     assert lines.deduplicate(empty).count() == 0
 
 
+def test_bands_miss_fewer_than_one_in_a_thousand_lines_at_the_threshold():
+    least = inspect.signature(lines.deduplicate).parameters["percent"].default / 100
+    assert (1 - least**lines.ROWS) ** lines.BANDS < 0.001
+
+
 def test_lines_of_one_word_differ_after_their_first_characters(spark):
     table = ["https://a.org/1", "https://b.org/2", "1234567890123", "1234567899999", "internationally known", "internationalism knowledge", "𝒳𝒴𝒵abcde1", "𝒳𝒴𝒵abcde234567"]
     got = lines.deduplicate(spark.createDataFrame(list(enumerate(table)), "doc_id long, text string")).collect()
@@ -171,7 +177,7 @@ def test_groups_of_lines_equal_all_pairs(spark):
     name = {x: x for x in sets}
     for x, a in sets.items():
         for y, b in sets.items():
-            # At this similarity, the bands miss one pair in 7,000.
+            # At this similarity, the bands miss one pair in a million.
             if x < y and 100 * len(a & b) >= 85 * len(a | b) and name[x] != name[y]:
                 old, new = name[y], name[x]
                 name = {z: new if c == old else c for z, c in name.items()}

@@ -7,11 +7,12 @@ Each function takes a SparkSession and the folder that holds `documents`,
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivewise.llm import contamination, host_rules, licenses, lines, mixing, near_duplicates, packing, token_files, toxicity, url_filters
+from drivewise.llm import alignment, contamination, host_rules, licenses, lines, merkle, mixing, near_duplicates, packing, token_files, toxicity, url_filters
 from drivewise.sources.tables import read_table
 
 #: Addresses that may or may not be used: host and start of the path.
@@ -88,3 +89,17 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's pieces in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), word_vocabulary())
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment.align(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document against the dataset's manifest, a fifth of them received with their capitals lost."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(fold(5) == 0, lowered).otherwise(F.col("text"))
+    return merkle.verify(read_table(spark, tables_dir, "documents"), received)

@@ -2,9 +2,10 @@
 
 A signature keeps both the smallest and the largest value that each
 permutation gives a document's shingles: two samples for one pass of hashing.
-Documents that agree on all rows of a band land in one bucket, and every
-bucket is then compared exactly.  Equal sets are one node from the start, so
-copies cost nothing more.
+Documents that agree on all rows of a band land in one bucket.  A bucket's
+documents are compared with one of them, and those of buckets that this
+doesn't settle by their rarest shingles, which misses no pair among them.
+Equal sets are one node from the start, so copies cost nothing more.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivewise.llm.components import between, components, merge, unsettled
+from drivewise.llm import similar_sets
+from drivewise.llm.components import unsettled
+from drivewise.llm.ngram_join import sets_of
 from drivewise.llm.tables import stored
 from drivewise.llm.words import runs, shingles, utf8, word_hashes
 
 #: At a similarity of exactly 0.75, a pair shares no band in one of 6,000 cases; above, far fewer.
 BANDS, ROWS = 32, 5
 PERMUTATIONS = BANDS * ROWS // 2
-#: A bucket with more shingles than this is compared in random parts, anew until no part finds a link.
-PART_SHINGLES = 150_000
 
 FACTORS = np.random.default_rng(2166136261).integers(1, 2**32, (PERMUTATIONS, 1), np.uint32) | np.uint32(1)
 
@@ -63,74 +64,6 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """digest and the set itself, as sorted 64-bit integers."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_hashes(600_000)
-        for batch in batches:
-            found = [shingles(x.lower().split(), table, words).tobytes() for x in utf8(batch)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(xxhash.xxh3_128_digest, found), pa.binary()), pa.array(found, pa.binary())], ["digest", "shingles"]
-            )
-
-    return docs.select("text").mapInArrow(work, "digest binary, shingles binary")
-
-
-def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all sets connected by a Jaccard similarity of at least `percent`.
-
-    Every pair is compared, by one matrix product per few thousand shingles;
-    of the links found, a spanning forest is returned.
-    """
-    sizes = np.array([len(x) for x in sets])
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    common = values[counts > 1]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
-    ends = [np.searchsorted(x, common[::width]) for x in sets]
-    for block in range(0, len(common), width):
-        part = common[block : block + width]
-        has = np.zeros((len(sets), len(part)), np.float32)
-        for row, (found, starts) in enumerate(zip(sets, ends, strict=True)):
-            k = block // width
-            own = found[starts[k] : starts[k + 1] if k + 1 < len(starts) else None]
-            at = np.searchsorted(part, own)
-            inside = at < len(part)
-            hit = at[inside][part[at[inside]] == own[inside]]
-            has[row, hit] = 1
-        shared += has @ has.T
-    close = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    links, waiting = [], np.ones(len(sets), bool)
-    for root in range(len(sets)):
-        if waiting[root]:
-            waiting[root], stack = False, [root]
-            while stack:
-                at = stack.pop()
-                near = np.flatnonzero(close[at] & waiting)
-                waiting[near] = False
-                links += [(at, int(x)) for x in near]
-                stack += near.tolist()
-    return links
-
-
-def compare(members: DataFrame, sets: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Links (a, b) between digests within each bucket, part by part."""
-
-    def work(group: pa.Table) -> pa.Table:
-        names = group.column("digest").to_pylist()
-        links = linked([np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()], percent)
-        return pa.table([pa.array([names[i] for i, _ in links], pa.binary()), pa.array([names[j] for _, j in links], pa.binary())], ["a", "b"])
-
-    return (
-        members.withColumn("part", F.pmod(F.xxhash64("digest", F.lit(turn)), "parts"))
-        .join(sets, "digest")
-        .select("bucket", "part", "digest", "shingles")
-        .groupBy("bucket", "part")
-        .applyInArrow(work, "a binary, b binary")
-    )
-
-
 def group(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -149,38 +82,19 @@ def group(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.max("bands").alias("bands")),
         "distinct-texts",
     )
-    banded = texts.select("digest", "n", F.posexplode("bands").alias("band", "key"))
+    banded = texts.select("digest", F.posexplode("bands").alias("band", "key"))
     # Near copies meet in many bands; of the buckets with the same members, one is enough.
     buckets = (
         banded.groupBy("band", "key")
-        .agg(F.count("*").alias("size"), F.sum("n").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("mark"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("mark"))
         .where("size > 1")
-        .groupBy("size", "n", "mark")
+        .groupBy("size", "mark")
         .agg(F.min(F.struct("band", "key")).alias("at"))
-        .select("at.*", F.xxhash64("at").alias("bucket"), F.ceil(F.col("n") / PART_SHINGLES).alias("parts"))
-    )
-    members = stored(banded.drop("n").join(buckets, ["band", "key"]).select("bucket", "parts", "digest"), "buckets")
-    wanted = texts.join(members.select("digest").distinct(), "digest").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = stored(
-        shingle_sets(docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi"), words).dropDuplicates(["digest"]), "shingle-sets"
-    )
-    found = components(compare(members, sets, percent, 0)).withColumnRenamed("node", "digest")
-    labels = sets.select("digest").join(found, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component"))
-    turn, open_buckets = 0, members.where("parts > 1")
-    while not open_buckets.isEmpty():
-        # Parts of one large bucket may still hold links between them: split it differently.
-        turn += 1
-        open_buckets = stored(unsettled(open_buckets.select("bucket", "parts", "digest"), labels), "buckets")
-        links = between(labels, compare(open_buckets, sets, percent, turn))
-        if links.isEmpty():
-            break
-        labels = merge(labels, links)
-    own = texts.select("digest", "first_id").join(labels.withColumnRenamed("node", "digest"), "digest", "left")
-    least = own.where("component is not null").groupBy("component").agg(F.min("first_id").alias("least"))
-    named = own.join(least, "component", "left").select("digest", F.coalesce("least", "first_id").alias("component_id"))
-    return (
-        rows.drop("bands")
-        .join(named, "digest", "left")
-        .withColumn("component_id", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("at.*", F.xxhash64("at").alias("bucket"))
     )
+    members = stored(banded.join(buckets, ["band", "key"]).select("bucket", F.col("digest").alias("node")), "buckets")
+    sets = sets_of(docs, texts.join(members.select(F.col("node").alias("digest")).distinct(), "digest").select("digest", "first_id"), words)
+    labels = similar_sets.stars(members, sets, similar_sets.unlinked(sets), percent)
+    rest = stored(sets.join(unsettled(members.withColumnRenamed("node", "digest"), labels).select(F.col("digest").alias("node")).distinct(), "node", "left_semi"), "open-sets")
+    labels = similar_sets.settle(similar_sets.prefixes(rest, percent), rest, labels, percent)
+    return similar_sets.grouped_rows(rows.drop("bands"), texts, labels).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivewise.llm import alignment, contamination, host_rules, licenses, lines, merkle, mixing, near_duplicates, packing, token_files, toxicity, url_filters
+from drivewise.llm import alignment, contamination, host_rules, licenses, lines, merkle, mixing, near_duplicates, ngram_join, packing, token_files, toxicity, url_filters
 from drivewise.sources.tables import read_table
 
 #: Addresses that may or may not be used: host and start of the path.
@@ -91,6 +91,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, tables_dir, "documents"), word_vocabulary())
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by shared runs of four words, without a missed link."""
+    return ngram_join.group(read_table(spark, tables_dir, "documents"))
+
+
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
     folder = os.environ["TOKENIZER_DIR"]

@@ -60,10 +60,3 @@ def merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Labels (node, component) after joining the components that `between` has linked."""
     moved = components(links).select(F.col("node").alias("component"), F.col("component").alias("to"))
     return stored(labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component")), "components")
-
-
-def unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members (bucket, digest, ...) of buckets that hold several components, with these."""
-    named = members.join(labels.withColumnRenamed("node", "digest"), "digest")
-    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    return named.join(mixed.select("bucket"), "bucket", "left_semi")

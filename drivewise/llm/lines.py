@@ -13,7 +13,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivewise.llm.components import between, components, merge, unsettled
+from drivewise.llm import similar_sets
 from drivewise.llm.tables import stored
 
 #: At a similarity of 0.75, a pair shares no band in one of 1,300 cases; at 0.8, in one of 22,000.
@@ -35,8 +35,8 @@ def occurrences(docs: DataFrame) -> DataFrame:
 
 
 def shingles(line: Column) -> Column:
-    """All runs of eight characters, in order."""
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+    """All different runs of eight characters."""
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -55,49 +55,6 @@ def signatures(lines: DataFrame) -> DataFrame:
     return hashed.groupBy("line_id").agg(*least).select("line_id", F.array(*bands).alias("buckets"))
 
 
-def stars(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each bucket's members with one of them."""
-    centres = members.groupBy("bucket").agg(F.min("digest").alias("a"))
-    return members.join(centres, "bucket").where("digest != a").select("a", F.col("digest").alias("b")).distinct()
-
-
-def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of lines in different components that may be alike enough.
-
-    With each line's shingles in one order for all, two lines that are alike
-    share one near the start of both, and enough can follow it.  So no pair is
-    missed.  Shingles of a single component come first, as they make no pairs,
-    then rare ones; a passage that many lines hold comes last.
-    """
-    distinct = F.explode(F.array_distinct(shingles(F.col("line"))))
-    parts = sets.select("digest", "component", "n", distinct.alias("text")).withColumn("shingle", F.xxhash64("text")).drop("text")
-    named = F.xxhash64("component")
-    counts = parts.groupBy("shingle").agg(F.count("*").alias("lines"), (F.min(named) != F.max(named)).alias("linking"))
-    order = Window.partitionBy("digest").orderBy("linking", "lines", "shingle")
-    starts = (
-        parts.join(counts, "shingle")
-        .withColumn("after", F.col("n") - F.row_number().over(order))
-        .where(F.col("linking") & (100 * (F.col("after") + 1) >= percent * F.col("n")))
-    )
-    starts = stored(starts.select("shingle", "digest", "component", "n", "after"), "line-starts")
-    ends = [starts.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in starts.columns[1:])) for x in "ab"]
-    # Of two lines, the shorter must have most of its shingles in the other, so theirs meet still nearer its start.
-    shorter = ends[0].where((100 + percent) * (F.col("after_a") + 1) >= 2 * percent * F.col("n_a"))
-    ordered = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("digest_a") < F.col("digest_b")))
-    enough = (100 + percent) * (1 + F.least("after_a", "after_b")) >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = shorter.join(ends[1], "shingle").where("component_a != component_b").where(ordered & enough)
-    return pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are alike enough."""
-    ends = [texts.select(F.col("digest").alias(x), F.col("n").alias(f"n_{x}"), F.col("line").alias(f"line_{x}")) for x in "ab"]
-    # Sets of too different sizes can't be alike, which spares their comparison.
-    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    shared = F.size(F.array_intersect(shingles(F.col("line_a")), shingles(F.col("line_b"))))
-    return pairs.join(ends[0], "a").join(ends[1], "b").where(near & ((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))).select("a", "b")
-
-
 def candidates(lines: DataFrame) -> DataFrame:
     """line_id and bucket of the lines that share a bucket with another line."""
     banded = stored(signatures(lines), "line-bands").select("line_id", F.explode("buckets").alias("bucket"))
@@ -109,14 +66,12 @@ def candidates(lines: DataFrame) -> DataFrame:
 def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(node, component): the digests of different lines that are alike.
 
-    Each bucket's lines are first compared with one of them, which settles
-    most buckets.  The lines of buckets that still hold several components are
-    then compared by their rarest shingles.
+    Equal lines are one from the start.  Lines are then compared within their
+    buckets, by the exact similarity of their shingles.
     """
-    lines = occurrences(docs).select("digest", "line", F.xxhash64("digest").alias("line_id"))
+    # One row per different line: each is hashed once, however often it occurs.
+    lines = stored(occurrences(docs).groupBy("digest").agg(F.any_value("line").alias("line")).withColumn("line_id", F.xxhash64("digest")), "different-lines")
     found = stored(candidates(lines), "line-buckets")
-    wanted = lines.join(stored(found.select("line_id").distinct(), "line-ids"), "line_id", "left_semi").distinct()
-    texts = stored(wanted.withColumn("n", F.size(F.array_distinct(shingles(F.col("line"))))), "line-texts")
     # Lines that are alike meet in several bands; of buckets with the same lines, one is enough.
     buckets = (
         found.groupBy("bucket")
@@ -124,14 +79,10 @@ def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("size", "mark")
         .agg(F.min("bucket").alias("bucket"))
     )
-    members = stored(found.join(buckets, "bucket").join(texts.select("line_id", "digest"), "line_id").select("bucket", "digest"), "line-buckets")
-    linked = components(confirmed(stars(members), texts, percent)).withColumnRenamed("node", "digest")
-    labels = stored(
-        texts.select("digest").join(linked, "digest", "left").select(F.col("digest").alias("node"), F.coalesce("component", "digest").alias("component")),
-        "components",
-    )
-    mixed = unsettled(members, labels).select("digest", "component").distinct()
-    return merge(labels, between(labels, confirmed(rare_pairs(mixed.join(texts, "digest"), percent), texts, percent)))
+    wanted = lines.join(stored(found.select("line_id").distinct(), "line-ids"), "line_id", "left_semi")
+    sets = stored(wanted.select(F.col("digest").alias("node"), F.size(shingles(F.col("line"))).alias("n"), F.col("line").alias("content"), "line_id"), "line-texts")
+    members = stored(found.join(buckets, "bucket").join(sets.select("line_id", "node"), "line_id").select("bucket", "node"), "line-buckets")
+    return similar_sets.link(members, sets.drop("line_id"), percent, shingles)
 
 
 def deduplicate(docs: DataFrame, percent: int = 75) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivewise.llm import similar_sets
-from drivewise.llm.components import unsettled
 from drivewise.llm.ngram_join import sets_of
 from drivewise.llm.tables import stored
 from drivewise.llm.words import runs, shingles, utf8, word_hashes
@@ -94,7 +93,5 @@ def group(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     )
     members = stored(banded.join(buckets, ["band", "key"]).select("bucket", F.col("digest").alias("node")), "buckets")
     sets = sets_of(docs, texts.join(members.select(F.col("node").alias("digest")).distinct(), "digest").select("digest", "first_id"), words)
-    labels = similar_sets.stars(members, sets, similar_sets.unlinked(sets), percent)
-    rest = stored(sets.join(unsettled(members.withColumnRenamed("node", "digest"), labels).select(F.col("digest").alias("node")).distinct(), "node", "left_semi"), "open-sets")
-    labels = similar_sets.settle(similar_sets.prefixes(rest, percent), rest, labels, percent)
+    labels = similar_sets.link(members, sets, percent)
     return similar_sets.grouped_rows(rows.drop("bands"), texts, labels).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -43,7 +43,7 @@ def measured(docs: DataFrame, words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """node, n and shingles: the digest of each text's set, its size and the set itself."""
+    """node, n and content: the digest of each text's set, its size and the set itself."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_hashes(600_000)
@@ -52,9 +52,9 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                 found = shingles(text.lower().split(), table, words)
                 columns = [[xxhash.xxh3_128_digest(found.tobytes())], [len(found)], [found.view(np.int64)]]
                 types = [pa.binary(), pa.int64(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["node", "n", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["node", "n", "content"])
 
-    return docs.select("text").mapInArrow(work, "node binary, n long, shingles array<long>")
+    return docs.select("text").mapInArrow(work, "node binary, n long, content array<long>")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -91,8 +91,7 @@ def group(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     texts = stored(firsts.agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.any_value("part").alias("part")), "distinct-texts")
     sets = sets_of(docs, stored(promising(texts, percent), "promising-texts"), words)
     starts = similar_sets.prefixes(sets, percent)
-    # Near copies meet under most of their shingles; members of one prefix, or of its rarest shingle, are compared with one of them first.
-    rarest = starts.groupBy("node").agg(F.max_by("shingle", "after").alias("bucket"))
-    buckets = starts.select(F.col("prefix").alias("bucket"), "node").distinct().union(rarest.select("bucket", "node"))
-    labels = similar_sets.stars(stored(buckets, "prefix-members"), sets, similar_sets.unlinked(sets), percent)
-    return similar_sets.grouped_rows(rows.drop("part"), texts, similar_sets.settle(starts, sets, labels, percent))
+    labels, left = similar_sets.compare(starts.select(F.col("shingle").alias("bucket"), "node"), sets, percent)
+    # Only lists of documents that are too long to compare all pairs, and that hold several components, are left to the join of groups.
+    rest = stored(starts.join(left.select(F.col("bucket").alias("shingle")).distinct(), "shingle", "left_semi"), "open-starts")
+    return similar_sets.grouped_rows(rows.drop("part"), texts, similar_sets.settle(rest, sets, labels, percent))

@@ -1,13 +1,17 @@
 """Linking similar sets into components by built-in functions, without missing a link and without listing all pairs.
 
-Sets are rows (node, n, shingles), with n distinct 64-bit hashes each.  Two of
-them are linked if their Jaccard similarity is at least `percent` hundredths.
+Sets are rows (node, n, content): n distinct shingles, which a function
+`members` makes of the content; by default the content is their list.  Two sets
+are linked if their Jaccard similarity is at least `percent` hundredths.
 Only what links lead to matters, so pairs within one component are never
 looked at again.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,22 @@ from drivewise.llm.tables import stored
 
 #: Copies of a small table in a join whose other side may hold most rows under one key.
 SALTS = 16
+#: Nodes of a bucket in which all pairs are compared.
+SMALL = 6
+#: Nodes of a larger bucket that all others are compared with in one turn.
+CENTRES = 6
+#: 64 bits each, by which sets are told apart before they are compared.
+BITS = [f"bits_{i}" for i in range(8)]
+#: Turns go on while one in so many comparisons finds a link.
+FEW = 30
+
+
+Members = Callable[[Column], Column]
+
+
+def listed(content: Column) -> Column:
+    """The members of a set that is kept as their list."""
+    return content
 
 
 def alike(shared: Column, n_a: str, n_b: str, percent: int) -> Column:
@@ -23,10 +43,10 @@ def alike(shared: Column, n_a: str, n_b: str, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (F.col(n_a) + F.col(n_b))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, members: Members = listed) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    ends = [sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab"]
-    shared = F.size(F.array_intersect("set_a", "set_b"))
+    ends = [sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("content").alias(f"set_{x}")) for x in "ab"]
+    shared = F.size(F.array_intersect(members(F.col("set_a")), members(F.col("set_b"))))
     sized = alike(F.least("n_a", "n_b"), "n_a", "n_b", percent)
     return pairs.join(ends[0], "a").join(ends[1], "b").where(sized & alike(shared, "n_a", "n_b", percent)).select("a", "b")
 
@@ -36,57 +56,91 @@ def unlinked(sets: DataFrame) -> DataFrame:
     return sets.select("node", F.col("node").alias("component"))
 
 
-def stars(buckets: DataFrame, sets: DataFrame, labels: DataFrame, percent: int, turns: int = 2) -> DataFrame:
-    """Labels after comparing each bucket's nodes with one of them, and those still apart with another.
+def mixed_components() -> Column:
+    """Whether grouped nodes are of several components."""
+    return (F.min("component") != F.max("component")).alias("mixed")
 
-    Buckets are rows (bucket, node).  This takes as many comparisons as there
-    are nodes, and joins most groups of near copies.
-    """
-    for turn in range(turns):
-        named = buckets.join(labels, "node")
-        centre = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component"))
-        mixed = named.groupBy("bucket").agg(centre.alias("centre"), (F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-        pairs = named.join(mixed, "bucket").where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
-        labels = merge(labels, between(labels, confirmed(stored(pairs.distinct(), "star-pairs"), sets, percent)))
-    return labels
 
+def compare(buckets: DataFrame, sets: DataFrame, percent: int, members: Members = listed) -> tuple[DataFrame, DataFrame]:
+    """Labels (node, component) after comparing within buckets (bucket, node), and the buckets that are left open.
 
-def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    In small buckets all pairs are compared.  The nodes of a larger one are
+    compared with a few of them, drawn anew in each turn, and only between
+    components, so a large group of near copies soon becomes one.  The last
+    turn is the first in which few comparisons find a link.  Buckets that then
+    still hold several components may hide links.
+    """
+    sizes = stored(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
+    small = buckets.join(sizes.where(F.col("size") <= SMALL), "bucket", "left_semi")
+    ends = [small.select("bucket", F.col("node").alias(x)) for x in "ab"]
+    pairs = stored(ends[0].join(ends[1], "bucket").where("a < b").select("a", "b").distinct(), "bucket-pairs")
+    labels = unlinked(sets)
+    labels = merge(labels, between(labels, confirmed(pairs, sets, percent, members)))
+    large = stored(buckets.join(sizes.where(F.col("size") > SMALL), "bucket", "left_semi"), "large-buckets")
+    turn, found, tried = 0, 1, 0
+    while FEW * found > tried:
+        centres = [F.min(F.struct(F.xxhash64("node", F.lit(CENTRES * turn + i)), "node", "component")) for i in range(CENTRES)]
+        named = large.join(labels, "node")
+        mixed = named.groupBy("bucket").agg(F.array_distinct(F.transform(F.array(*centres), lambda x: F.struct(x["node"], x["component"]))).alias("centres"), mixed_components())
+        mixed = mixed.where("mixed").drop("mixed")
+        tries = named.join(mixed, "bucket").select("node", "component", F.explode("centres").alias("centre")).where("component != centre.component")
+        pairs = stored(tries.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "star-pairs")
+        links = stored(confirmed(pairs, sets, percent, members), "star-links")
+        turn, found, tried = turn + 1, links.count(), pairs.count()
+        if found:
+            labels = merge(labels, between(labels, links))
+    still = large.join(labels, "node").groupBy("bucket").agg(mixed_components()).where("mixed")
+    return labels, stored(large.join(still, "bucket", "left_semi"), "open-buckets")
+
+
+def prefixes(sets: DataFrame, percent: int, members: Members = listed) -> DataFrame:
     """shingle, node, n, after and prefix: the shingles by which a set can be found.
 
     All sets keep their shingles in one order: those of a single set first,
     then rare ones, and what many sets hold last.  The first shingle that two
     similar sets share must have enough others behind it in both (`after`),
     so each set needs only the start of its list.  `prefix` is equal where
-    size and start are.
+    size and start are.  In the columns `BITS`, each shingle has flipped one
+    bit, so two sets differ in at least as many shingles as in bits.
     """
-    members = sets.select("node", "n", F.explode("shingles").alias("shingle"))
-    counts = stored(members.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-shingles")
-    known = members.join(counts, "shingle")
+    shingles = sets.select("node", "n", F.explode(members(F.col("content"))).alias("member"))
+    if dict(shingles.dtypes)["member"] != "bigint":
+        shingles = shingles.withColumn("member", F.xxhash64("member"))
+    shingles = shingles.withColumnRenamed("member", "shingle")
+    counts = stored(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-shingles")
+    known = shingles.join(counts, "shingle")
     # Shingles of one set link nothing and come first, so a place from the end needs the others alone.
     order = Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("shingle"))
     starts = known.withColumn("after", F.row_number().over(order) - 1).where(100 * (F.col("after") + 1) >= percent * F.col("n"))
     marks = F.bit_xor(F.xxhash64("shingle", "after")).over(Window.partitionBy("node"))
-    return stored(starts.select("shingle", "node", "n", "after", F.xxhash64("n", marks).alias("prefix")), "set-starts")
+    flips = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    word = F.shiftright("shingle", 6).bitwiseAND(len(BITS) - 1)
+    bits = shingles.groupBy("node").agg(*(F.coalesce(F.bit_xor(F.when(word == i, flips)), F.lit(0)).alias(x) for i, x in enumerate(BITS)))
+    return stored(starts.select("shingle", "node", "n", "after", F.xxhash64("n", marks).alias("prefix")).join(bits, "node"), "set-starts")
 
 
 def crossing(starts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of nodes in different components that may be similar enough.
 
     Nodes with the same prefix in the same component are one group.  Groups
-    are paired by the shingles they share, filtered by size and by what can
-    follow, and only then expanded to their members.  In each list of groups,
+    are paired by the shingles they share, filtered by size, by what can
+    follow and by their bits, and only then expanded to their members.  In each list of groups,
     those of its largest component aren't paired with each other.
     """
     named = starts.join(labels, "node")
-    groups = named.groupBy("shingle", "prefix", "component").agg(F.max("n").alias("n"), F.max("after").alias("after"), F.count("*").alias("size"))
+    # Bits that all members have, and those that any has: where one group's are set and the other's aren't, all pairs differ.
+    bits = [how(x).alias(f"{name}_{x}") for x in BITS for name, how in (("all", F.bit_and), ("any", F.bit_or))]
+    groups = named.groupBy("shingle", "prefix", "component").agg(F.max("n").alias("n"), F.max("after").alias("after"), F.count("*").alias("size"), *bits)
     groups = stored(groups, "prefix-groups")
     main = groups.groupBy("shingle", "component").agg(F.sum("size").alias("size")).groupBy("shingle")
     mixed = main.agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     open_lists = stored(groups.join(mixed, "shingle").withColumn("minor", F.col("component") != F.col("main.component")), "open-groups")
-    ends = [open_lists.select("shingle", "minor", *(F.col(c).alias(f"{c}_{x}") for c in ("prefix", "component", "n", "after"))) for x in "ab"]
+    ends = [open_lists.select("shingle", "minor", *(F.col(c).alias(f"{c}_{x}") for c in groups.columns if c not in ("shingle", "size"))) for x in "ab"]
     enough = alike(1 + F.least("after_a", "after_b"), "n_a", "n_b", percent)
-    found = ends[0].where("minor").drop("minor").join(ends[1].drop("minor"), "shingle").where((F.col("component_a") != F.col("component_b")) & enough)
+    split = [F.bit_count(F.col(f"all_{x}_{a}").bitwiseAND(F.bitwise_not(F.col(f"any_{x}_{b}")))) for x in BITS for a, b in ("ab", "ba")]
+    near = (100 + percent) * functools.reduce(Column.__add__, split) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    apart = F.col("component_a") != F.col("component_b")
+    found = ends[0].where("minor").drop("minor").join(ends[1].drop("minor"), "shingle").where(apart & enough & near)
     pairs = stored(found.select("prefix_a", "component_a", "prefix_b", "component_b").distinct(), "group-pairs")
     members = stored(named.select("prefix", "component", "node").distinct(), "group-members")
     for x in "ab":
@@ -95,9 +149,16 @@ def crossing(starts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "set-pairs")
 
 
-def settle(starts: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Labels after every link between the sets, of which `labels` may hold some already."""
-    return merge(labels, between(labels, confirmed(crossing(starts, labels, percent), sets, percent)))
+def settle(starts: DataFrame, sets: DataFrame, labels: DataFrame, percent: int, members: Members = listed) -> DataFrame:
+    """Labels after every link between the sets that share one of the `starts`."""
+    return merge(labels, between(labels, confirmed(crossing(starts, labels, percent), sets, percent, members)))
+
+
+def link(buckets: DataFrame, sets: DataFrame, percent: int, members: Members = listed) -> DataFrame:
+    """Labels (node, component) after every link between sets that share a bucket."""
+    labels, left = compare(buckets, sets, percent, members)
+    rest = sets.join(left.select("node").distinct(), "node", "left_semi")
+    return settle(prefixes(rest, percent, members), sets, labels, percent, members)
 
 
 def least_ids(texts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from drivewise.llm.tables import stored
+from drivewise.llm.tokens import byte_alphabet
 
 #: Where byte-level vocabularies may cut a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,13 +36,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_BYTES = 4_000_000
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: itself if visible, else the next from 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [x for x in range(256) if x not in visible]
-    return {chr(x): x for x in visible} | {chr(256 + i): x for i, x in enumerate(hidden)}
-
-
 @lru_cache(maxsize=1)
 def byte_level(vocabulary: str) -> tuple[tiktoken.Encoding, list[bytes]]:
     """The encoder of a byte-level tokenizer file and the bytes of each id."""

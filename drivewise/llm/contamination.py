@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivewise.llm.words import PerWord, runs, shingles, utf8, word_hashes
+from drivewise.llm.words import WordTable, runs, shingles, utf8, word_hashes
 
 #: BM25's saturation and length parameters.
 K1, B = 1.2, 0.75
@@ -155,7 +155,7 @@ def find(docs: DataFrame, benchmark: DataFrame, words: int = 5, overlap: float =
     return result
 
 
-def leaks(index: Index, text: bytes, hashes: PerWord, overlap: float, threshold: float) -> list[tuple]:
+def leaks(index: Index, text: bytes, hashes: WordTable, overlap: float, threshold: float) -> list[tuple]:
     """The verified items of one text."""
     words = text.lower().split()
     if not words:

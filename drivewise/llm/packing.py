@@ -135,7 +135,7 @@ def cut(docs: DataFrame, vocabulary: str, capacity: int, end: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, content in zip(batch.column("doc_id").to_pylist(), utf8(batch), strict=True):
-                ids = b"".join(table.values_of(content.split())) + last
+                ids = b"".join(map(table.__getitem__, content.split())) + last
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     length = len(part) // 4

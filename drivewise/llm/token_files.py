@@ -43,7 +43,7 @@ def flatten(docs: DataFrame, vocabulary: str, end: int, block_tokens: int = 1 <<
 
         for batch in batches:
             for doc, content in zip(batch.column("doc_id").to_pylist(), utf8(batch), strict=True):
-                buffer += b"".join(table.values_of(content.split())) + last
+                buffer += b"".join(map(table.__getitem__, content.split())) + last
                 ids.append(doc)
                 while len(buffer) >= size:
                     yield row(bytes(buffer[:size]))

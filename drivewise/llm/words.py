@@ -49,12 +49,29 @@ class PerWord(dict):
         return list(map(self.__getitem__, words))
 
 
-def word_hashes(limit: int = 1_000_000) -> PerWord:
+class WordTable(dict):
+    """Word -> value, made when a word is first looked up; like `PerWord`, but one word at a time."""
+
+    def __init__(self, make: Callable[[bytes], object], limit: int):
+        super().__init__()
+        self.make, self.limit = make, limit
+
+    def __missing__(self, word: bytes) -> object:
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[word] = self.make(word)
+        return value
+
+    def values_of(self, words: list[bytes]) -> list:
+        return list(map(self.__getitem__, words))
+
+
+def word_hashes(limit: int = 1_000_000) -> WordTable:
     """A table of 64-bit word hashes that agree on every executor."""
-    return PerWord(lambda words: map(xxhash.xxh64_intdigest, words), limit)
+    return WordTable(xxhash.xxh64_intdigest, limit)
 
 
-def shingles(words: list[bytes], table: PerWord, size: int = 5) -> np.ndarray:
+def shingles(words: list[bytes], table: WordTable, size: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of each run of `size` words.
 
     Fewer words give one hash of the whole sequence; no words give none.

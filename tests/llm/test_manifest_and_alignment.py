@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from drivewise.llm import alignment, merkle
+from drivewise.llm.tokens import byte_alphabet
 
 DOCS = "doc_id long, source string, lang string, n_chars long, text string, hash string, at int, n int, branch string, block string, pairs string"
 
@@ -88,7 +89,7 @@ def plain_alignment(text: str | None, a: Tokenizer, b: sentencepiece.SentencePie
     """Groups of ids and their overlapping pairs, by walking along both sides."""
     if not text:
         return []
-    alphabet = alignment.byte_alphabet()
+    alphabet = byte_alphabet()
     sides = [
         [(i, bytes(alphabet[c] for c in a.id_to_token(i))) for i in a.encode(" " + text, add_special_tokens=False).ids],
         [(i, bytes([int(p[3:5], 16)]) if re.fullmatch("<0x..>", p := b.id_to_piece(i)) else p.replace("▁", " ").encode()) for i in b.encode(text)],

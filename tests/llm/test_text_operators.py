@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from drivewise.llm import contamination, host_rules, licenses, lines, mixing, near_duplicates, packing, queries, token_files, toxicity, url_filters
+from drivewise.llm.tokens import id_bytes
 
 DOCS = "doc_id long, text string, source string, score string"
 WORDS = [f"{a}{b}{c}" for a in "bdkm" for b in "aeiou" for c in ("r", "ns", "lt", "ß")]
@@ -255,3 +256,19 @@ def test_vocabulary_drops_white_space():
     odd = "Ünï  cöde x ́y\tΣΑΣ ΣΑΣ. <|endoftext|>a 12 3's\r\n\x0b日本 é \U0001f600"
     by_word = [i for w in odd.encode().split() for i in tokenizer.encode(w.decode(), add_special_tokens=False).ids]
     assert by_word == tokenizer.encode(odd, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_ids_of_words_equal_those_of_the_tokenizer(plain):
+    rng = random.Random(4)
+    letters = "abcdeéßΣσςİıǅﬁ漢字'sdtmrelv0123.,!?-_<|>&#ñÅǺe\u0301\u0130\x00🙂"
+    made = ["".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(30_000)]
+    made += [*WORDS, "<|endoftext|>", "a<|endoftext|>b", "<|ENDOFTEXT|>", "don't", "WE'LL", "x" * 3000, "</w>", "a</w>"]
+    with open(queries.word_vocabulary(), encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = plain
+    table = id_bytes(vocabulary, plain)
+    for word in made:
+        if word.split() == [word]:
+            assert np.frombuffer(table[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word

@@ -85,33 +85,36 @@ def groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     return similar_sets.link(members, sets.drop("line_id"), percent, shingles)
 
 
-def deduplicate(docs: DataFrame, percent: int = 75) -> DataFrame:
+def deduplicate(docs: DataFrame, percent: int = 75, counts: bool = True) -> DataFrame:
     """The documents with repeated lines taken out of `text`, and n_lines, n_removed.
 
     Lines count as repeated if they are equal or their shingle sets have a
     Jaccard similarity of at least `percent` hundredths.  Blank lines stay.
     Every document stays, if need be with an empty text; null texts stay null.
     Rows that repeat a document (same id and text) are one document here and
-    keep the same lines.  A null id comes before all others.
+    keep the same lines.  A null id comes before all others.  Other columns
+    stay as they are; without `counts`, so do any called n_lines or n_removed.
     """
-    clash = {"text_hash", "removed", "n_lines", "n_removed"} & set(docs.columns)
-    kept = docs.drop(*clash)
-    found = stored(occurrences(kept).drop("line"), "line-places")
-    labels = groups(kept, percent)
+    found = stored(occurrences(docs).drop("line"), "line-places")
+    labels = groups(docs, percent)
     repeated = found.groupBy("digest").agg(F.count("*").alias("n")).join(labels.withColumnRenamed("node", "digest"), "digest", "left")
     named = repeated.where("n > 1 or component is not null").select("digest", F.coalesce("component", "digest").alias("component"))
     place = F.struct("doc_id", "text_hash", "line_no")
     shared = stored(found.join(named, "digest").select("component", place.alias("place")), "shared-lines")
     first = shared.groupBy("component").agg(F.min("place").alias("first"))
     removed = (
-        shared.join(first, "component").where("place != first").groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.line_no").alias("removed"))
-    )
-    rows = kept.withColumn("text_hash", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(removed["doc_id"]) & (rows["text_hash"] == removed["text_hash"])
-    lines, gone = F.split("text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
-    cleaned = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(gone, i)), "\n")
-    return rows.join(removed, same, "left").select(
-        *(F.when(F.size(gone) > 0, cleaned).otherwise(rows["text"]).alias("text") if c == "text" else rows[c] for c in kept.columns),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.size(gone).alias("n_removed"),
+        shared.join(first, "component")
+        .where("place != first")
+        .groupBy("place.doc_id", "place.text_hash")
+        .agg(F.collect_set("place.line_no").alias("removed"))
+        .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "removed")
     )
+    # The caller's columns travel in one, so that their names can't clash with others.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    text, gone = F.col("row")["text"], F.coalesce("removed", F.array().cast("array<int>"))
+    cleaned = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.when(F.size(gone) > 0, cleaned).otherwise(text)}
+    if counts:
+        columns |= {"n_lines": F.coalesce(F.size(F.split(text, "\n")), F.lit(0)), "n_removed": F.size(gone)}
+    joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+    return joined.select(*(x.alias(c) for c, x in columns.items()))

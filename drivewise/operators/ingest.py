@@ -12,7 +12,7 @@ Rules:
 The winner and the conflict test come from two ordinary aggregates per key:
 ``max(struct(ingest_ts, row))`` and ``min(struct(-ingest_ts, row))`` pick the
 greatest and the least full row at the greatest ingest_ts; they differ
-exactly when distinct rows tie.  Both merge map-side, so repeated deliveries
+exactly when distinct rows tie.  A null ingest_ts is less than any other.  Both merge map-side, so repeated deliveries
 of a hot key are reduced before the shuffle.
 """
 
@@ -55,7 +55,7 @@ def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     micros = ntz_micros(F.col("ingest_ts"))
     per_key = valid.groupBy(*KEYS).agg(
         F.max(F.struct(F.col("ingest_ts").alias("k"), row.alias("r"))).alias("hi"),
-        F.min(F.struct((-micros).alias("k"), row.alias("r"))).alias("lo"),
+        F.min(F.struct(micros.isNull().alias("unknown"), (-micros).alias("k"), row.alias("r"))).alias("lo"),
     )
     conflict = ~F.col("hi.r").eqNullSafe(F.col("lo.r"))
     winners = per_key.where(~conflict).select(*[F.col(f"hi.r.{c}").alias(c) for c in cols])

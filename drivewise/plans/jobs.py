@@ -19,6 +19,7 @@ from drivewise.operators import snapshot as snap_ops
 from drivewise.plans.classification import prepare
 from drivewise.session import fresh_path
 from drivewise.sources import read_drive_days, read_drive_models
+from drivewise.sources.deliveries import read_deliveries
 
 EXPLORATION_THRESHOLDS = (10, 20, 30, 40, 50, 60, 100)
 MIN_FAILURES = 30
@@ -150,6 +151,19 @@ def ingest_drive_days(spark: SparkSession, base_dir: str, out_dir: str | None =
     return ingest.write_curated(curated, quarantine, out)
 
 
+def ingest_csv_deliveries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Curate a folder of daily CSV files, whatever order or set of columns each has.
+
+    Rows that can't be read are written to `unreadable` as they came; the rest
+    goes through the rules of `ingest_drive_days`.
+    """
+    out = _out(spark, out_dir, "csv-ingest")
+    rows, unreadable = read_deliveries(spark, folder)
+    unreadable.write.mode("overwrite").parquet(f"{out}/unreadable")
+    # The texts are parsed once; the rules read the typed rows several times.
+    return ingest.write_curated(*ingest.curate(snap_ops.write_once(rows, f"{out}/delivered")), out)
+
+
 def drive_register(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the register of all drives: catalog identity and whether each is active, failed or silent."""
     found = register.drive_register(read_drive_days(spark, base_dir), read_drive_models(spark, base_dir))

@@ -55,3 +55,28 @@ def kaplan_meier(times: DataFrame) -> DataFrame:
 def survival_curve_by_model(drive_days: DataFrame) -> DataFrame:
     """Kaplan-Meier curve per model from the raw readings."""
     return kaplan_meier(drive_times(drive_days))
+
+
+def survival_by_age(days: DataFrame, hours_per_year: int = 8766) -> DataFrame:
+    """Failure rate and survival per model and year of age, from one row per drive and day.
+
+    Age is the drive's power-on hours (smart_9_raw); where a row has none, or
+    a negative number, the latest earlier ones count.  Rows after the first
+    failure, and those before any valid hours, are left out.
+    """
+    drive = Window.partitionBy("serial_number")
+    so_far = drive.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = F.last(F.when(F.col("smart_9_raw") >= 0, F.col("smart_9_raw")), ignorenulls=True).over(so_far)
+    aged = days.select(
+        F.first("model").over(so_far).alias("model"),
+        "date",
+        "failure",
+        F.min(F.when(F.col("failure") == 1, F.col("date"))).over(drive).alias("failed"),
+        F.floor(hours / hours_per_year).alias("age_year"),
+    ).where("age_year is not null and (failed is null or date <= failed)")
+    counts = aged.groupBy("model", "age_year").agg(F.count("*").alias("drive_days"), F.count_if(F.col("failure") == 1).alias("failures"))
+    rates = counts.withColumn("failure_rate", 365.25 * F.col("failures") / F.col("drive_days"))
+    # A model has as many rows as its drives have years.
+    years = Window.partitionBy("model").orderBy("age_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.col("age_year") - F.min("age_year").over(years) + 1 == F.count("*").over(years)
+    return rates.withColumn("survival", F.when(whole, F.exp(-F.sum("failure_rate").over(years))))

@@ -95,16 +95,18 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     small_groups: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, per group, over non-null values.
 
     For n sorted values and q: h = (n - 1) q, result = x[floor h] + (h -
     floor h)(x[floor h + 1] - x[floor h]) with 0-based positions.  Output:
-    keys..., n, and one double column per name.  The order statistics are
+    keys..., n, and one double column per name.  With ``weight``, each row of
+    ``long`` stands for that many values.  The order statistics are
     read off the cumulative counts, so no group is gathered into one task.
     """
     keys = list(keys)
-    counts = value_counts(long, keys, value)
+    counts = value_counts(long, keys, value, weight)
     cum = cumulative_before(counts, keys, value, ["c"], small_groups=small_groups)
     sizes = counts.groupBy(*keys).agg(F.sum("c").alias("n"))
     cum = cum.join(_maybe_broadcast(sizes, small_groups), keys)
@@ -135,21 +137,23 @@ def rank_sum_table(
     value: str = "value",
     label: str = "label",
     small_groups: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Mann-Whitney U of label 1 over label 0 per group, from value counts.
 
     ``long`` has keys..., label (0/1) and value; null values are ignored.
     Output: keys..., u_stat (pairs x1 > x0 plus half the ties), n_healthy,
     n_failed, tie_term (sum of t^3 - t over tied value groups).  Groups where
-    either label has no value are left out.
+    either label has no value are left out.  With ``weight``, each row of
+    ``long`` stands for that many values.
     """
-    keys = list(keys)
+    keys, times = list(keys), F.lit(1) if weight is None else F.col(weight)
     counts = (
         long.where(F.col(value).isNotNull() & F.col(label).isin(0, 1))
         .groupBy(*keys, value)
         .agg(
-            F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("double").alias("c0"),
-            F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("c1"),
+            F.sum(F.when(F.col(label) == 0, times).otherwise(0)).cast("double").alias("c0"),
+            F.sum(F.when(F.col(label) == 1, times).otherwise(0)).cast("double").alias("c1"),
         )
     )
     cum = cumulative_before(counts, keys, value, ["c0"], small_groups=small_groups)

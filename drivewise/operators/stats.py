@@ -26,24 +26,27 @@ def long_values(snap: DataFrame, features: Sequence[str], extra_keys: Sequence[s
     return long.where(F.col("value").isNotNull() & F.col("label").isNotNull())
 
 
-def _medians(long: DataFrame, keys: Sequence[str], small_groups: bool) -> DataFrame:
-    q = exact_quantiles(long, [*keys, "label"], "value", [0.5], ["median"], small_groups=small_groups)
+def _medians(long: DataFrame, keys: Sequence[str], small_groups: bool, weight: str | None = None) -> DataFrame:
+    q = exact_quantiles(long, [*keys, "label"], "value", [0.5], ["median"], small_groups=small_groups, weight=weight)
     return q.groupBy(*keys).agg(
         F.max(F.when(F.col("label") == 0, F.col("median"))).alias("healthy_median"),
         F.max(F.when(F.col("label") == 1, F.col("median"))).alias("failed_median"),
     )
 
 
-def mann_whitney_long(long: DataFrame, keys: Sequence[str] = ("attribute",), small_groups: bool = True) -> DataFrame:
-    """Rank test per group of a long (keys..., label, value) table.
+def mann_whitney_long(
+    long: DataFrame, keys: Sequence[str] = ("attribute",), small_groups: bool = True, weight: str | None = None
+) -> DataFrame:
+    """Rank test per group of a long (keys..., label, value) table, each row
+    of which may stand for ``weight`` values.
 
     Columns: keys..., u_stat, effect, n_healthy, n_failed, healthy_median,
     failed_median, tie_term.
     """
     keys = list(keys)
-    u = rank_sum_table(long, keys, small_groups=small_groups)
+    u = rank_sum_table(long, keys, small_groups=small_groups, weight=weight)
     effect = round_half_away(F.lit(2.0) * F.col("u_stat") / (F.col("n_failed") * F.col("n_healthy")) - F.lit(1.0), 4)
-    med = _medians(long, keys, small_groups)
+    med = _medians(long, keys, small_groups, weight)
     return u.join(med, keys, "left").select(
         *keys,
         "u_stat",
@@ -75,7 +78,13 @@ def mann_whitney(snap: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def mann_whitney_p(snap: DataFrame, features: Sequence[str]) -> DataFrame:
     """mann_whitney plus z, p_value and rank by p_value (ties by attribute)."""
-    tested = with_p_values(mann_whitney_long(long_values(snap, features))).drop("tie_term")
+    return ranked_tests(long_values(snap, features))
+
+
+def ranked_tests(long: DataFrame, weight: str | None = None) -> DataFrame:
+    """`mann_whitney_p` of a long (attribute, label, value) table, each row of
+    which may stand for ``weight`` values."""
+    tested = with_p_values(mann_whitney_long(long, weight=weight)).drop("tie_term")
     w = Window.orderBy(F.asc("p_value"), F.asc("attribute"))
     return tested.select(
         F.row_number().over(w).cast("int").alias("rank"),

@@ -20,6 +20,7 @@ from drivewise.session import fresh_path
 from drivewise.streaming import counts
 from drivewise.streaming.ingest import curated_table, ingest_batch_handler
 from drivewise.streaming.runner import drive_day_stream, for_each_batch, run_to_end
+from drivewise.streaming.rank_tests import current_tests, rank_test_handler
 from drivewise.streaming.snapshot import current_snapshot, snapshot_batch_handler
 from drivewise.streaming.tables import COMPACT_EVERY, update_log_writer
 
@@ -113,3 +114,19 @@ def incremental_snapshot_refresh(
     stream = drive_day_stream(spark, base_dir, max_files_per_trigger)
     run_to_end(for_each_batch(stream, snapshot_batch_handler(out, features)), f"{out}/checkpoint")
     return current_snapshot(spark, out, features)
+
+
+def stream_snapshot_statistics(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    features: Sequence[str] = DEFAULT_FEATURES,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Failed-versus-healthy rank tests over every reading received, stored
+    anew after each delivery from what it changed in the snapshot."""
+    out = _out(spark, out_dir, "snapshot-statistics")
+    stream = drive_day_stream(spark, base_dir, max_files_per_trigger)
+    run_to_end(for_each_batch(stream, rank_test_handler(out, features, compact_every)), f"{out}/checkpoint")
+    return current_tests(spark, out)

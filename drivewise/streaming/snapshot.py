@@ -71,7 +71,7 @@ def state_schema(features: Sequence[str] = DEFAULT_FEATURES) -> T.StructType:
     ])
 
 
-def _previous_state(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
+def previous_state(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """State written by the latest batch before ``batch_id`` (empty at the start)."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
@@ -105,7 +105,7 @@ def snapshot_batch_handler(out: str, features: Sequence[str] = DEFAULT_FEATURES,
         rows = read_batches(spark, f"{out}/landing", landing_schema(features)).where(
             F.col(BATCH_COL) == batch_id
         ).select(*cols)
-        prev = _previous_state(spark, out, batch_id, state_schema(features))
+        prev = previous_state(spark, out, batch_id, state_schema(features))
 
         part = rows.groupBy(KEY).agg(
             F.max("failure").alias("n_ever"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -188,11 +189,35 @@ def test_groups_of_lines_equal_all_pairs(spark):
     assert {frozenset(y for y in sets if name[y] == name[x]) for x in sets} == {frozenset(y for y in sets if got.get(y, y) == got.get(x, x)) for x in sets}
 
 
-def test_notices_are_found_in_running_text(spark, docs, empty):
-    rng = random.Random(4)
-    table = [(i, f"{text(rng, 37 * i)} {notice}. {text(rng, 50)}") for i, (_, notice) in enumerate(licenses.NOTICES)]
-    found = {(r.doc_id, r.license) for r in licenses.scan(spark.createDataFrame(table, "doc_id long, text string")).where("containment = 1").collect()}
-    assert {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} <= found
+def plain_licences(text: str, known: list[tuple[str, str]]) -> dict[str, float]:
+    """How much of each licence's best wording stands anywhere in a text, with all runs that name its version."""
+
+    def runs(x: str) -> set:
+        words = re.findall(r"[^\x00-/:-@\[-`{-~]+", x.lower())
+        return {" ".join(words[i : i + 3]) for i in range(len(words) - 2)}
+
+    found, own = {}, runs(text)
+    for name, wording in known:
+        want = runs(wording)
+        if len(want & own) >= 0.75 * len(want) and all(x in own for x in want if re.search(licenses.VERSION, x)):
+            found[name] = max(found.get(name, 0), len(want & own) / len(want))
+    return found
+
+
+def test_licences_are_found_and_told_apart(spark, docs, empty):
+    rng, known = random.Random(4), licenses.wordings()
+    table = [(name, f"{text(rng, 37 * (i % 9))} {wording}. {text(rng, 50)}") for i, (name, wording) in enumerate(known)]
+    table += [("MIT", wording.replace("without restriction", "with no limits").upper()) for name, wording in known if name == "MIT" and len(wording) > 500]
+    table += [("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"), (None, "under the Apache License, Version 1.1"), (None, "the license of the software is not known")]
+    rows = spark.createDataFrame([(i, x) for i, (_, x) in enumerate(table)], "doc_id long, text string")
+    got = defaultdict(dict)
+    for r in licenses.scan(rows).collect():
+        got[r.doc_id][r.license] = r.containment
+    for i, (name, content) in enumerate(table):
+        # The licence itself and nothing else, contained as much as a plain count says.
+        assert got[i] == ({name: plain_licences(content, known)[name]} if name else {}), (name, content)
+    two = f"{known[0][1]} {text(rng, 9)} {dict(known)['Unlicense']}"
+    assert {r.license for r in licenses.scan(spark.createDataFrame([(1, two), (1, two)], "doc_id long, text string")).collect()} == {known[0][0], "Unlicense"}
     assert licenses.scan(docs).count() == 0 and licenses.scan(empty).count() == 0
 
 

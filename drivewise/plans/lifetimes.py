@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from drivewise.operators import alarms, hazards, ingest, profile, survival
+from drivewise.functions import raw_columns
+from drivewise.operators import alarms, forecast, hazards, ingest, profile, survival
 from drivewise.operators import snapshot as snap_ops
 from drivewise.plans.jobs import MIN_FAILURES, SPARSE_THRESHOLD
 from drivewise.session import fresh_path
@@ -38,3 +42,31 @@ def early_warning_by_attribute(spark: SparkSession, base_dir: str, false_alarms:
     days = read_drive_days(spark, base_dir)
     worse = {x.raw_column for x in read_smart_attributes(spark, base_dir).where("higher_is_worse").select("raw_column").collect()}
     return alarms.early_warning(days, [c for c in days.columns if c in worse], false_alarms)
+
+
+def drive_failure_forecast(
+    spark: SparkSession, base_dir: str, as_of: datetime.date | None = None, alarm: float = 0.1, out_dir: str | None = None
+) -> DataFrame:
+    """Chance that each drive in service on `as_of` fails within 14 days, next to
+    what happened where the readings go that far.
+
+    By default `as_of` is 14 days before the last reading.  Written under
+    `out_dir`: the fitted model, the forecast, and its ROC-AUC, precision and
+    recall for alarms from the probability `alarm` on.
+    """
+    out = out_dir.rstrip("/") if out_dir else fresh_path(spark, "forecast")
+    curated, _ = ingest.curate(read_drive_days(spark, base_dir, pinned=True))
+    attributes = raw_columns(curated.columns)
+    days = snap_ops.write_once(curated.select("serial_number", "date", "failure", *attributes), f"{out}/days")
+    end = days.agg(F.max("date")).first()[0] or datetime.date.min + datetime.timedelta(forecast.HORIZON)
+    as_of = as_of or end - datetime.timedelta(forecast.HORIZON)
+    # What the model learns from ends with `as_of`, failures included.
+    past = forecast.standings(days, attributes, as_of, as_of).withColumn("label", forecast.outcome(as_of))
+    model = forecast.learn(snap_ops.write_once(past.where(F.date_add("day", forecast.HORIZON) <= F.lit(as_of)), f"{out}/learnt-from"))
+    if model.model is not None:
+        model.model.write().overwrite().save(f"{out}/model")
+    today = forecast.standings(days, attributes, as_of, end).where(F.col("day") == F.lit(as_of))
+    scored = model.apply(today).withColumn("failed", forecast.outcome(end) == 1)
+    result = snap_ops.write_once(scored.select("serial_number", "reading_date", "failed", "probability"), f"{out}/forecast")
+    forecast.quality(result, alarm).write.mode("overwrite").parquet(f"{out}/quality")
+    return result

@@ -64,7 +64,9 @@ def page_links(pages: DataFrame) -> DataFrame:
         hinted = F.col("html").contains(word) | F.col("html").contains(word.upper()) | F.col("html").contains(word.capitalize())
         targets.append(F.when(hinted, F.regexp_extract("html", pattern, 1)))
     found = pages.select("url", F.explode(F.array(*targets)).alias("target")).where("target != ''")
-    return found.select(address(F.col("url")).alias("a"), resolved(F.col("target"), F.col("url")).alias("b")).where("a is not null and b is not null")
+    # In HTML, an ampersand within an address is written as an entity.
+    target = F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&")
+    return found.select(address(F.col("url")).alias("a"), resolved(target, F.col("url")).alias("b")).where("a is not null and b is not null")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -241,6 +241,7 @@ def test_links_lead_to_rules_of_addresses_that_are_no_pages(spark):
         "http://c.org/new": ("bad/page.html", "block"), "http://c.org": ("./bad/3", "block"), "http://c.org/q": ("?id=2", "block"),
         "http://c.org/q?id=2": ("/x/../bad/4", "block"), "http://c.org/y": ("mailto:c.org/bad/", None), "http://c.org/z": ("/go?u=http://c.org/bad/", None),
         "http://c.org/bad": ("#bad/", None), "http://c.org/w/": ("../../../bad/5", "block"), "http://c.org/x/y/v": ("..", None),
+        "http://d.org/1": ("http://e.org/p?a=1&amp;b=2", "block"), "http://e.org/p?a=1&b=2": ("http://c.org/bad/6", "block"),
     }
     pages = [(i, url, link.format(target)) for i, (url, (target, _)) in enumerate(targets.items())]
     rules = spark.createDataFrame([("c.org/bad/", "block"), ("c.org/bad/good/", "allow")], "rule string, verdict string")

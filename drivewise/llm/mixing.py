@@ -1,12 +1,14 @@
 """Language-model scores by logistic context mixing.
 
-Frequent words are coded by their frequency in the corpus.  Any other word is
-spelt bit by bit: predictors that each know a different number of preceding
-characters, kept in hashed tables of counts, are combined by weights that a
-gate chooses by the place in the word and that were learnt online.  While a
-text is read, its own words and word pairs refine the predictions: what it
-has said before gets cheaper.  The result is the log-probability of the whole
-text, and from it the bits per byte.
+Every word is coded bit by bit, along a binary tree of the corpus's words.
+Several predictors guess each bit: the corpus as a whole, what followed the
+previous word, what goes with the last very common word (which gives the
+language away), and what this text has said so far, at all and after the same
+word.  Their log-odds are combined by weights that a gate chooses by how much
+each has seen; the weights are learnt online.  Words outside the tree share one
+leaf: those the corpus knows are told apart by their counts, new ones are
+spelt by predictors of characters.  The result is the log-probability of the
+whole text, and from it the bits per byte.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +28,24 @@ from pyspark.sql import functions as F
 from drivewise.llm.tables import stored
 from drivewise.llm.words import PerWord, utf8
 
-#: Characters that each predictor sees, and the slots of its table (a power of 2).
+#: Characters that each predictor of spellings sees, and the slots of its table (a power of 2).
 ORDERS, SLOTS = (1, 2, 3, 5), 1 << 19
-#: Places in a word, by byte and bit, that have weights of their own.
+#: Places in a spelling, by byte and bit, that have weights of their own.
 GATES = 12 * 8
-#: Texts whose new words are spelt together.
-TOGETHER = 100
-#: Words coded by frequency: at most so many, the most frequent ones.
+#: Words in the tree at most, the most frequent ones; all others share a leaf and keep their counts.
 DICTIONARY = 200_000
-#: Words, outside the dictionary, that the mixing weights are learnt from.
+#: Unlisted words that the weights of spellings are learnt from.
 SAMPLE = 150_000
-#: How much a text must have said before its own habits outweigh the corpus: words
-#: said at all, after the same word, and after the same two words.
-TRUST = (2000.0, 50.0, 2.0)
+#: Texts that the weights of words are learnt from, and their greatest length.
+SAMPLE_TEXTS, SAMPLE_LENGTH = 1500, 50_000
+#: Words that count as very common.
+COMMON = 64
+#: The hashed table has eight slots per training token, within these powers of 2, in so many regions.
+SLOT_BITS, REGIONS = (16, 24), 32
+#: Words and texts predicted together.  A longer text's own counts begin afresh after so many words.
+WORDS_TOGETHER, TEXTS_TOGETHER = 40_000, 128
+#: How many unlisted words a text must have said before it rather repeats one than brings a new one.
+TRUST = 5.0
 CACHE = 600_000
 
 
@@ -160,31 +168,194 @@ def count_bits(words: DataFrame) -> np.ndarray:
     return total.reshape(len(ORDERS), 2, SLOTS)
 
 
-def repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each value stood before its place, and a dense number for it.
+def level(n: np.ndarray) -> np.ndarray:
+    """Counts on a scale of 256 steps: exact below 16, then within 3 %."""
+    return np.where(n < 16, n, np.minimum(16 + np.log(np.maximum(n, 16) / 16) * 16, 255)).astype(np.uint16)
 
-    Values take up to 41 bits and the places the next 20.
+
+def level_count(step: np.ndarray) -> np.ndarray:
+    return np.where(step < 16, step, 16 * np.exp((step - 15.5) / 16))
+
+
+class Tree:
+    """The bits of each word: five for the length of its rank in binary, then the rank's other bits.
+
+    `counts` are those of the words by falling frequency.  `nodes`, `bits` and
+    `odds` (of a one, in the whole corpus) lie one word after the other.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        rank = np.arange(1, len(counts) + 1)
+        length = np.frexp(rank.astype(float))[1].astype(np.int64)
+        self.sizes = length + 4
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        word = np.repeat(np.arange(len(counts)), self.sizes)
+        at, long, value = np.arange(len(word)) - self.starts[word], length[word], rank[word]
+        first = at < 5
+        left = np.where(first, 5 - at, long + 4 - at)  # bits from here to the end of the field
+        field = np.where(first, long, value)
+        self.bits = ((field >> (left - 1)) & 1).astype(np.int8)
+        path = np.where(first, (1 << np.minimum(at, 5)) | (long >> left), (long << 20) | (value >> left))
+        _, nodes = np.unique(path, return_inverse=True)
+        self.nodes = nodes.astype(np.int32)
+        seen = np.bincount(2 * nodes + self.bits, counts[word], 2 * (nodes.max() + 1)).reshape(-1, 2)
+        self.odds = stretched(seen[:, 0], seen[:, 1])[nodes]
+
+    def steps(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bits of these words lie, and how many each has."""
+        sizes = self.sizes[words]
+        return np.arange(sizes.sum()) + np.repeat(self.starts[words] - np.cumsum(sizes) + sizes, sizes), sizes
+
+
+def contexts(words: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the last very common one before it and the previous one; `end` where a text begins.
+
+    `first` is the place where each word's text begins.
+    """
+    place = np.arange(len(words))
+    common = np.r_[-1, np.maximum.accumulate(np.where(words < COMMON, place, -1))[:-1]]
+    return np.where(common >= first, words[common], end), np.where(place > first, np.r_[end, words[:-1]], end)
+
+
+def hashed(kind: int, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each context and its region of the table."""
+    mixed = (context.astype(np.uint64) * np.uint64(2) + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed, ((mixed >> np.uint64(20)) % np.uint64(REGIONS)).astype(np.int64)
+
+
+def slots_of(mixed: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, inner: int) -> np.ndarray:
+    """The slot, inside its region of 2 ** `inner`, of each node in a word's context."""
+    own = (np.repeat(mixed, sizes) + nodes.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    return (own >> np.uint64(64 - inner)).astype(np.int64)
+
+
+def said(keys: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How often a 0 and a 1 came with the same key: before each place, and in all.
+
+    Keys take up to 43 bits and the places the next 20.
     """
-    place = np.arange(len(values))
-    key = np.sort((values << 20) | place)
-    at = key & ((1 << 20) - 1)
-    new = np.r_[True, (key[1:] >> 20) != (key[:-1] >> 20)]
-    group = np.cumsum(new) - 1
-    before, number = np.empty_like(place), np.empty_like(place)
-    before[at] = place - np.flatnonzero(new)[group]
-    number[at] = group
-    return before, number
-
-
-def text_log10(words: np.ndarray, corpus: np.ndarray) -> float:
-    """Log-probability of a text: `words` are numbers, `corpus` their probability in the corpus."""
-    p, said, context = corpus, np.arange(len(words)), np.zeros(len(words), np.int64)
-    for trust in TRUST:
-        before, number = repeats((context << 20) | words)
-        p = (before + trust * p) / (said + trust)
-        # The next longer context of a word ends where this one's word ended.
-        said, context = np.r_[0, before[:-1]], np.r_[len(words), number[:-1]]
-    return float(np.log10(p).sum())
+    order = np.sort((keys << 20) | np.arange(len(keys)))
+    at = order & ((1 << 20) - 1)
+    starts = np.flatnonzero(np.r_[True, (order[1:] >> 20) != (order[:-1] >> 20)])
+    sizes = np.diff(np.r_[starts, len(keys)])
+    ones = np.r_[0, np.cumsum(bits[at], dtype=np.int64)]
+    out = np.empty((4, len(keys)), np.int32)
+    one = ones[:-1] - np.repeat(ones[starts], sizes)
+    out[1, at] = one
+    out[0, at] = np.arange(len(keys)) - np.repeat(starts, sizes) - one
+    all_ones = ones[starts + sizes] - ones[starts]
+    out[3, at] = np.repeat(all_ones, sizes)
+    out[2, at] = np.repeat(sizes - all_ones, sizes)
+    return out
+
+
+@dataclass
+class Mixer:
+    tree: Tree
+    end: int  # the word that ends a text
+    table: np.ndarray  # by region and slot, the steps of both counts
+    weights: np.ndarray  # by gate and predictor
+
+    def __post_init__(self) -> None:
+        counts = level_count(np.arange(256))
+        self.odds = stretched(counts[None, :], counts[:, None]).ravel()
+        self.seen = np.digitize(counts[None, :] + counts[:, None], (1, 2, 4, 16)).ravel().astype(np.int8)
+
+    def inputs(self, words: np.ndarray, sizes: np.ndarray, known: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Predictions (predictor, bit), gates, bits and bits per word of texts of these `sizes`.
+
+        With `known`, the corpus has counted these texts, and they are taken out again.
+        """
+        at, steps = self.tree.steps(words)
+        nodes, bits = self.tree.nodes[at].astype(np.int64), self.tree.bits[at]
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        common, previous = contexts(words, np.repeat(np.cumsum(sizes) - sizes, sizes), self.end)
+        inner = self.table.shape[1].bit_length() - 1
+        own = [said((np.repeat((text << 18) | x, steps) << 18) | nodes, bits) for x in (np.zeros_like(previous), previous)]
+        found = []
+        for mixed, region in (hashed(0, common), hashed(1, previous)):
+            found.append(self.table[np.repeat(region, steps), slots_of(mixed, nodes, steps, inner)])
+        if known:
+            again = said((np.repeat((text << 18) | common, steps) << 18) | nodes, bits)
+            found = [
+                level(np.maximum(level_count(x & 255) - mine[2], 0)) | (level(np.maximum(level_count(x >> 8) - mine[3], 0)) << 8)
+                for x, mine in zip(found, (again, own[1]), strict=True)
+            ]
+        inputs = np.stack([self.tree.odds[at], *(self.odds[x] for x in found), *(stretched(x[0], x[1]) for x in own)])
+        often = [np.minimum(x[0] + x[1], 3) for x in own]
+        return inputs, (self.seen[found[1]] * 4 + often[0]) * 4 + often[1], bits, steps
+
+    def log10(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Log-probability of each text."""
+        inputs, gates, bits, steps = self.inputs(words, sizes)
+        mixed = sum(x * w[gates] for x, w in zip(inputs, self.weights.T, strict=True))
+        loss = np.log1p(np.exp(np.clip(np.where(bits, -mixed, mixed), -30, 30)))
+        ends = np.cumsum(steps)[np.cumsum(sizes) - 1]
+        return -np.add.reduceat(loss, np.r_[0, ends[:-1]], dtype=np.float64) / math.log(10)
+
+    def learn(self, texts: list[np.ndarray]) -> None:
+        """Go on learning the weights, text by text; each step is scaled by what the gate's inputs weigh."""
+        for turn, words in enumerate(texts):
+            inputs, gates, bits, _ = self.inputs(words, np.array([len(words)]), known=True)
+            mixed = sum(x * w[gates] for x, w in zip(inputs, self.weights.T, strict=True))
+            miss = bits - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+            for k, x in enumerate(inputs):
+                push, weight = (np.bincount(gates, v, len(self.weights)) for v in (miss * x, x * x))
+                self.weights[:, k] += 0.5 / math.sqrt(1 + turn / 20) * push / (0.25 * weight + 100)
+
+
+def count_contexts(docs: DataFrame, shared, tokens: int) -> np.ndarray:
+    """The hashed table: what each context saw at each node, over all texts of `docs`.
+
+    Tasks add up pairs of context and word.  A context belongs to one region of
+    the table, and each region is filled by one task from a stream of pairs.
+    """
+    inner = min(max((8 * tokens).bit_length(), SLOT_BITS[0]), SLOT_BITS[1]) - REGIONS.bit_length() + 1
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, other, end, _ = shared.value
+        kept, waiting = [], 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            keys, n = np.unique(np.concatenate(kept), return_counts=True)
+            kind, context = keys >> 40, (keys >> 20) & 0xFFFFF
+            region = np.where(kind == 0, hashed(0, context)[1], hashed(1, context)[1])
+            yield pa.RecordBatch.from_arrays([pa.array(region, pa.int32()), pa.array(keys), pa.array(n, pa.int32())], ["region", "pair", "n"])
+
+        for batch in batches:
+            for text in utf8(batch):
+                words = np.fromiter(map(known.get, [*text.lower().split(), b""], repeat(other)), np.int64)
+                common, previous = contexts(words, np.zeros(len(words), np.int64), end)
+                kept += [(common << 20) | words, (1 << 40) | (previous << 20) | words]
+                waiting += 2 * len(words)
+                if waiting > 8_000_000:
+                    yield from rows()
+                    kept, waiting = [], 0
+        if kept:
+            yield from rows()
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, parts = shared.value[3], {}
+        for batch in batches:
+            region, keys, n = (x.to_numpy() for x in batch.columns)
+            for r in np.unique(region):
+                counts = parts.setdefault(int(r), np.zeros((2, 1 << inner), np.int64))
+                own, times = keys[region == r], n[region == r]
+                for kind in (0, 1):
+                    mine = own >> 40 == kind
+                    at, steps = tree.steps(own[mine] & 0xFFFFF)
+                    slots = slots_of(hashed(kind, (own[mine] >> 20) & 0xFFFFF)[0], tree.nodes[at], steps, inner)
+                    np.add.at(counts, (tree.bits[at], slots), np.repeat(times[mine], steps))
+        for r, (zeros, ones) in parts.items():
+            packed = level(zeros) | (level(ones) << 8)
+            yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["region", "counts"])
+
+    found = docs.select("text").mapInArrow(pairs, "region int, pair long, n int").repartition(REGIONS, "region")
+    table = np.zeros((REGIONS, 1 << inner), np.uint16)
+    for region, counts in found.mapInArrow(fill, "region int, counts binary").toLocalIterator():
+        table[region] = np.frombuffer(counts, np.uint16)
+    return table
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -194,14 +365,15 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     bits_per_byte.  Tokens are the words, A to Z lower-cased, and one end;
     `base_score` is the log10-probability under add-0.1 word frequencies,
     `score` that of the model.  A null text counts as empty, which is one end
-    token.  Repeated rows are scored each.  Word counts cover all training
-    rows; only the few mixing weights are learnt from a sample of words.
+    token.  Repeated rows are scored each.  All counts cover all training
+    rows; only the few mixing weights are learnt from samples.
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    sc = docs.sparkSession.sparkContext
     counts = stored(count_words(docs.where(training)), "word-counts")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The words of the highest counts that still fit the dictionary.  Words seen
-    # once are left to spelling, which learns from them what unseen words look like.
+    total, kinds, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    # The words of the highest counts that still fit the tree.  Words seen once
+    # stay outside and teach what unseen words look like.
     least, listed = None, 0
     for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
         listed += words
@@ -210,66 +382,98 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         least = n
     frequent = {bytes(w): n for w, n in counts.where(F.col("n") >= least).collect()} if least else {}
     rare = counts.where(F.col("n") < least) if least else counts
+    n_rare, rare_tokens = kinds - len(frequent), total - sum(frequent.values())
+    frequent.setdefault(b"", 0)
+    # None stands for all words outside the tree.
+    ranked = sorted([*frequent.items(), (None, rare_tokens)], key=lambda x: (-x[1], x[0] or b""))
+    known = {w: i for i, (w, _) in enumerate(ranked)}
+    other, end, seen = known.pop(None), known[b""], np.array([n for _, n in ranked], float)
+    tree = Tree(seen)
+
     bits = count_bits(rare)
-    n_rare = kinds - len(frequent)
     chosen = rare.where(F.pmod(F.xxhash64("word"), F.lit(max(1, n_rare // SAMPLE))) == 0).select("word").limit(2 * SAMPLE)
-    weights = learn_weights(bits, [bytes(x.word) for x in chosen.collect()])
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, Speller(stretched(bits[:, 0], bits[:, 1]), weights)))
-    other = math.log10((total - sum(frequent.values()) + 1) / (total + 1))
+    speller = Speller(stretched(bits[:, 0], bits[:, 1]), learn_weights(bits, [bytes(x.word) for x in chosen.collect()]))
+
+    table = count_contexts(docs.where(training), sc.broadcast((known, other, end, tree)), total)
+    mixer = Mixer(tree, end, table, np.full((5 * 4 * 4, 5), 0.25))
+    sample = docs.where(training).where(F.length("text") <= SAMPLE_LENGTH).select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    texts = [x.text.encode().lower().split() for x in sample.orderBy("draw").limit(SAMPLE_TEXTS).collect()]
+    mixer.learn([np.array([known.get(w, other) for w in [*x, b""]]) for x in texts])
+    shared = sc.broadcast((known, other, mixer, speller))
     scale = total + 0.1 * (kinds + 1)
+    # Words at a rank have been seen, but for the end of a text where there was none.
+    base = np.where(seen > 0, np.log10((seen + 0.1) / scale), math.log10(0.1 / scale))
+    base[other] = 0
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, speller = shared.value
-        corpus, base = np.zeros(CACHE), np.zeros(CACHE)
-
-        def make(words: list[bytes]) -> range:
-            new = slice(len(table), len(table) + len(words))
-            n = np.array([known.get(w, 0) for w in words], float)
-            spelt = np.flatnonzero(n == 0)
-            corpus[new] = n / (total + 1)
-            corpus[new.start + spelt] = 10 ** np.maximum(other + speller.log10([words[i] for i in spelt]), -300)
-            base[new] = np.where(n > 0, np.log10((n + 0.1) / scale), 0)
-            return range(new.start, new.stop)
-
-        table, task, nth = PerWord(make, CACHE), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            out = []
-            for nth_text, text in enumerate(texts := list(utf8(batch))):
-                if nth_text % TOGETHER == 0:
-                    table.learn([w for x in texts[nth_text : nth_text + TOGETHER] for w in set(x.lower().split())])
-                words, known_words, base_log, log, rest = [*text.lower().split(), b""], 0, 0.0, 0.0, []
-                # A text longer than the table of words is scored in parts.
-                for at in range(0, len(words), CACHE):
-                    part = words[at : at + CACHE]
-                    w = np.array(table.values_of(part), np.int64)
-                    log += text_log10(w, corpus[w])
-                    base_log += float(base[w].sum())
-                    others = np.flatnonzero(base[w] == 0)
-                    known_words += len(part) - len(others)
-                    rest += [part[i] for i in others]
-                out.append((nth, len(words), len(text), known_words, base_log, log, rest))
-                nth += 1
-            columns = [pa.array([x[k] for x in out], kind) for k, kind in enumerate([pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.binary())])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([task] * len(out), pa.int64()), *columns],
-                ["doc_id", "task", "nth", "n_tokens", "n_bytes", "known", "base", "score", "rest"],
-            )
-
-    schema = "doc_id long, task long, nth long, n_tokens long, n_bytes long, known long, base double, score double, rest array<binary>"
+        known, other, mixer, speller = shared.value
+        spellings = PerWord(lambda words: speller.log10(words).tolist(), CACHE)
+        task, nth = TaskContext.get().partitionId(), 0
+
+        def rows(texts: list[bytes]) -> Iterator[tuple]:
+            """What is known of each text; parts of texts are predicted together."""
+            split = [[*x.lower().split(), b""] for x in texts]
+            ids = [np.fromiter(map(known.get, x, repeat(other)), np.int64, len(x)) for x in split]
+            parts = [(i, x[at : at + WORDS_TOGETHER]) for i, x in enumerate(ids) for at in range(0, len(x), WORDS_TOGETHER)]
+            log, group, size = np.zeros(len(texts)), [], 0
+            for i, part in [*parts, (None, ())]:
+                if group and (i is None or size + len(part) > WORDS_TOGETHER or len(group) == TEXTS_TOGETHER):
+                    found = mixer.log10(np.concatenate([x for _, x in group]), np.array([len(x) for _, x in group]))
+                    np.add.at(log, [k for k, _ in group], found)
+                    group, size = [], 0
+                group.append((i, part))
+                size += len(part)
+            others = [Counter([x[i] for i in np.flatnonzero(own == other)]) for x, own in zip(split, ids, strict=True)]
+            spellings.learn(list({w for x in others for w in x}))
+            for text, own, found, rest in zip(texts, ids, log, others, strict=True):
+                # Which of the unlisted words comes: one the text has said, by how often, or another.
+                m = sum(rest.values())
+                which = sum(math.lgamma(n) for n in rest.values()) + len(rest) * math.log(TRUST) + math.lgamma(TRUST) - math.lgamma(m + TRUST)
+                words = list(rest)
+                spelt = [{"word": w, "times": rest[w], "spelling": x} for w, x in zip(words, spellings.values_of(words), strict=True)]
+                yield len(own), len(text), len(own) - m - (seen[end] == 0), float(base[own].sum()), float(found) + which / math.log(10), spelt
+
+        kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64()), ("spelling", pa.float64())]))]
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                out = list(rows(list(utf8(batch))))
+                columns = [pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array([task] * len(out), pa.int64()), pa.array(range(nth, nth + len(out)), pa.int64()), *columns],
+                    ["doc_id", "task", "nth", "n_tokens", "n_bytes", "known", "base", "score", "rest"],
+                )
+                nth += len(out)
+
+    schema = (
+        "doc_id long, task long, nth long, n_tokens long, n_bytes long, known long, base double, score double,"
+        "rest array<struct<word: binary, times: long, spelling: double>>"
+    )
     rows = stored(docs.select("doc_id", "text").mapInArrow(work, schema), "text-scores")
-    n = F.coalesce("n", F.lit(0))
+    n, new = F.coalesce("n", F.lit(0)), max(once, 1)
+    # As many tokens are new as were seen once.
+    corpus = F.when(n > 0, F.log10(n / (rare_tokens + new))).otherwise(F.col("spelling") + math.log10(new / (rare_tokens + new)))
     rest = (
-        rows.select("task", "nth", F.explode("rest").alias("word"))
+        rows.select("task", "nth", F.inline("rest"))
         .join(rare, "word", "left")
         .groupBy("task", "nth")
-        .agg(F.sum((n > 0).cast("long")).alias("more"), F.sum(F.log10((n + 0.1) / scale)).alias("more_base"))
+        .agg(
+            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more"),
+            F.sum(F.col("times") * F.log10((n + 0.1) / scale)).alias("more_base"),
+            F.sum(corpus).alias("more_score"),
+        )
     )
-    return rows.join(rest, ["task", "nth"], "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        "score",
-        F.when(F.col("n_bytes") > 0, -F.col("score") / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"),
+    zero = F.lit(0.0)
+    return (
+        rows.join(rest, ["task", "nth"], "left")
+        .withColumn("score", F.col("score") + F.coalesce("more_score", zero))
+        .select(
+            "doc_id",
+            "n_tokens",
+            (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
+            "score",
+            F.when(F.col("n_bytes") > 0, -F.col("score") / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"),
+        )
     )

@@ -277,6 +277,34 @@ def test_language_model_counts_and_base(spark, docs, rows, empty):
     assert mixing.score(empty, empty["doc_id"].isNotNull()).count() == 0
 
 
+@pytest.mark.parametrize("scale", ["sf001", "sf01"])
+def test_language_model_beats_word_frequencies_on_unseen_texts(spark, scale, request):
+    scores = queries.language_model_scores(spark, request.getfixturevalue(scale)).where("held_out")
+    model, base = scores.selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
+    assert model > base + 0.2
+
+
+def test_bits_of_words_form_a_tree():
+    tree = mixing.Tree(np.arange(1000, 0, -1.0))
+    at, sizes = tree.steps(np.arange(1000))
+    words = np.split(tree.bits[at], np.cumsum(sizes)[:-1])
+    # No code begins another one, and the corpus's odds add up to at most one word.
+    codes = sorted("".join(map(str, x)) for x in words)
+    assert len(set(codes)) == 1000 and not any(b.startswith(a) for a, b in zip(codes, codes[1:], strict=False))
+    right = 1 / (1 + np.exp(np.where(tree.bits, -tree.odds, tree.odds)))
+    total = np.exp(np.add.reduceat(np.log(right), tree.starts)).sum()
+    assert 0.95 < total <= 1 + 1e-5
+
+
+def test_counts_of_what_a_text_has_said():
+    rng = np.random.default_rng(1)
+    keys, bits = rng.integers(0, 9, 300), rng.integers(0, 2, 300)
+    got = mixing.said(keys, bits)
+    for i, key in enumerate(keys):
+        before, every = bits[:i][keys[:i] == key], bits[keys == key]
+        assert [*got[:, i]] == [(before == 0).sum(), (before == 1).sum(), (every == 0).sum(), (every == 1).sum()]
+
+
 def test_vocabulary_drops_white_space():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     odd = "Ünï  cöde x ́y\tΣΑΣ ΣΑΣ. <|endoftext|>a 12 3's\r\n\x0b日本 é \U0001f600"

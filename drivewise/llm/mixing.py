@@ -162,8 +162,8 @@ def count_bits(words: DataFrame) -> np.ndarray:
 
     parts = words.select("word").mapInArrow(work, schema)
     some = parts.groupBy("piece", F.floor(F.col("task") / 64)).applyInArrow(add, schema)
-    total = np.zeros((pieces * len(ORDERS), 2 * SLOTS // pieces), np.int64)
-    for piece, _, counts in some.groupBy("piece").applyInArrow(add, schema).collect():
+    total = np.zeros((pieces * len(ORDERS), 2 * SLOTS // pieces), np.float32)
+    for piece, _, counts in some.groupBy("piece").applyInArrow(add, schema).toLocalIterator():
         total[piece] = np.frombuffer(counts, np.int64)
     return total.reshape(len(ORDERS), 2, SLOTS)
 
@@ -185,21 +185,20 @@ class Tree:
     """
 
     def __init__(self, counts: np.ndarray):
-        rank = np.arange(1, len(counts) + 1)
-        length = np.frexp(rank.astype(float))[1].astype(np.int64)
+        rank = np.arange(1, len(counts) + 1, dtype=np.int32)
+        length = np.frexp(rank.astype(float))[1].astype(np.int32)
         self.sizes = length + 4
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        word = np.repeat(np.arange(len(counts)), self.sizes)
-        at, long, value = np.arange(len(word)) - self.starts[word], length[word], rank[word]
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        at = np.arange(self.sizes.sum(), dtype=np.int32) - np.repeat(self.starts, self.sizes)
+        long, value = np.repeat(length, self.sizes), np.repeat(rank, self.sizes)
         first = at < 5
-        left = np.where(first, 5 - at, long + 4 - at)  # bits from here to the end of the field
+        left = np.where(first, 5, long + 4) - at  # bits from here to the end of the field
         field = np.where(first, long, value)
         self.bits = ((field >> (left - 1)) & 1).astype(np.int8)
-        path = np.where(first, (1 << np.minimum(at, 5)) | (long >> left), (long << 20) | (value >> left))
-        _, nodes = np.unique(path, return_inverse=True)
-        self.nodes = nodes.astype(np.int32)
-        seen = np.bincount(2 * nodes + self.bits, counts[word], 2 * (nodes.max() + 1)).reshape(-1, 2)
-        self.odds = stretched(seen[:, 0], seen[:, 1])[nodes]
+        # A node is named by the first number of its right half.
+        self.nodes = (((field >> left) * 2 + 1) << (left - 1)) + np.where(first, 0, 32).astype(np.int32)
+        zeros, ones = (np.bincount(self.nodes, np.repeat(counts, self.sizes) * (self.bits == bit)) for bit in (0, 1))
+        self.odds = stretched(zeros, ones)[self.nodes]
 
     def steps(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the bits of these words lie, and how many each has."""
@@ -374,25 +373,30 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     total, kinds, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     # The words of the highest counts that still fit the tree.  Words seen once
     # stay outside and teach what unseen words look like.
-    least, listed = None, 0
+    least, fitting = None, 0
     for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        listed += words
-        if listed > DICTIONARY or n == 1:
+        fitting += words
+        if fitting > DICTIONARY or n == 1:
             break
         least = n
-    frequent = {bytes(w): n for w, n in counts.where(F.col("n") >= least).collect()} if least else {}
-    rare = counts.where(F.col("n") < least) if least else counts
-    n_rare, rare_tokens = kinds - len(frequent), total - sum(frequent.values())
-    frequent.setdefault(b"", 0)
-    # None stands for all words outside the tree.
-    ranked = sorted([*frequent.items(), (None, rare_tokens)], key=lambda x: (-x[1], x[0] or b""))
-    known = {w: i for i, (w, _) in enumerate(ranked)}
-    other, end, seen = known.pop(None), known[b""], np.array([n for _, n in ranked], float)
-    tree = Tree(seen)
-
+    in_tree = (F.col("n") >= F.lit(least or total + 1)) | (F.length("word") == 0)
+    rare = counts.where(~in_tree)
+    n_rare, rare_tokens = rare.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     bits = count_bits(rare)
     chosen = rare.where(F.pmod(F.xxhash64("word"), F.lit(max(1, n_rare // SAMPLE))) == 0).select("word").limit(2 * SAMPLE)
-    speller = Speller(stretched(bits[:, 0], bits[:, 1]), learn_weights(bits, [bytes(x.word) for x in chosen.collect()]))
+    speller = Speller(stretched(bits[:, 0], bits[:, 1]), learn_weights(bits, chosen.toArrow()["word"].to_pylist()))
+    del bits
+
+    top = counts.where(in_tree).orderBy(F.desc("n"), "word").toArrow()
+    words, seen = top["word"].to_pylist(), top["n"].to_numpy().astype(float)
+    if b"" not in words:
+        words, seen = [*words, b""], np.append(seen, 0)
+    # One leaf stands for all words outside the tree.
+    other = int(np.searchsorted(-seen, -rare_tokens))
+    seen = np.insert(seen, other, rare_tokens)
+    known = {w: i + (i >= other) for i, w in enumerate(words)}
+    end, tree = known[b""], Tree(seen)
+    del top, words
 
     table = count_contexts(docs.where(training), sc.broadcast((known, other, end, tree)), total)
     mixer = Mixer(tree, end, table, np.full((5 * 4 * 4, 5), 0.25))

@@ -275,6 +275,8 @@ def test_language_model_counts_and_base(spark, docs, rows, empty):
         base = sum(np.log10((seen.get(w, 0) + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in words)
         assert by_id[i].base_score == pytest.approx(base) and by_id[i].n_known == sum(w in seen for w in words)
     assert mixing.score(empty, empty["doc_id"].isNotNull()).count() == 0
+    # Learnt from one text, whose end has been seen once.
+    assert {r.n_known for r in mixing.score(docs.where("doc_id in (3, 103)"), docs["text"] == "one two").collect()} == {1, 3}
 
 
 @pytest.mark.parametrize("scale", ["sf001", "sf01"])

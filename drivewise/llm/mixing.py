@@ -42,8 +42,8 @@ SAMPLE_TEXTS, SAMPLE_LENGTH = 1500, 50_000
 COMMON = 64
 #: The hashed table has eight slots per training token, within these powers of 2, in so many regions.
 SLOT_BITS, REGIONS = (16, 24), 32
-#: Words and texts predicted together.  A longer text's own counts begin afresh after so many words.
-WORDS_TOGETHER, TEXTS_TOGETHER = 40_000, 128
+#: Words and texts predicted together, and words after which a long text's own counts begin afresh.
+WORDS_TOGETHER, TEXTS_TOGETHER, OWN_WORDS = 5_000, 128, 40_000
 #: How many unlisted words a text must have said before it rather repeats one than brings a new one.
 TRUST = 5.0
 CACHE = 600_000
@@ -216,36 +216,37 @@ def contexts(words: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray
     return np.where(common >= first, words[common], end), np.where(place > first, np.r_[end, words[:-1]], end)
 
 
-def hashed(kind: int, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hashed(kind: int | np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each context and its region of the table."""
-    mixed = (context.astype(np.uint64) * np.uint64(2) + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (context * 2 + kind + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(31)
     return mixed, ((mixed >> np.uint64(20)) % np.uint64(REGIONS)).astype(np.int64)
 
 
-def slots_of(mixed: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, inner: int) -> np.ndarray:
-    """The slot, inside its region of 2 ** `inner`, of each node in a word's context."""
+def slots_of(kind: int | np.ndarray, context: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, inner: int) -> np.ndarray:
+    """The slot of each node in a word's context; regions have 2 ** `inner` slots."""
+    mixed, region = hashed(kind, context)
     own = (np.repeat(mixed, sizes) + nodes.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-    return (own >> np.uint64(64 - inner)).astype(np.int64)
+    return (own >> np.uint64(64 - inner)).astype(np.int64) | np.repeat(region << inner, sizes)
 
 
-def said(keys: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """How often a 0 and a 1 came with the same key: before each place, and in all.
+def said(keys: np.ndarray, bits: np.ndarray, every: bool = False) -> np.ndarray:
+    """How often a 0 and a 1 came with the same key before each place or, with `every`, in all.
 
     Keys take up to 43 bits and the places the next 20.
     """
     order = np.sort((keys << 20) | np.arange(len(keys)))
     at = order & ((1 << 20) - 1)
-    starts = np.flatnonzero(np.r_[True, (order[1:] >> 20) != (order[:-1] >> 20)])
-    sizes = np.diff(np.r_[starts, len(keys)])
-    ones = np.r_[0, np.cumsum(bits[at], dtype=np.int64)]
-    out = np.empty((4, len(keys)), np.int32)
-    one = ones[:-1] - np.repeat(ones[starts], sizes)
-    out[1, at] = one
-    out[0, at] = np.arange(len(keys)) - np.repeat(starts, sizes) - one
-    all_ones = ones[starts + sizes] - ones[starts]
-    out[3, at] = np.repeat(all_ones, sizes)
-    out[2, at] = np.repeat(sizes - all_ones, sizes)
+    starts = np.flatnonzero(np.r_[True, (order[1:] >> 20) != (order[:-1] >> 20)]).astype(np.int32)
+    ends = np.r_[starts[1:], np.int32(len(keys))]
+    ones = np.r_[np.int32(0), np.cumsum(bits[at], dtype=np.int32)]
+    sizes = ends - starts
+    if every:
+        n, one = np.repeat(sizes, sizes), np.repeat(ones[ends] - ones[starts], sizes)
+    else:
+        n, one = np.arange(len(keys), dtype=np.int32) - np.repeat(starts, sizes), ones[:-1] - np.repeat(ones[starts], sizes)
+    out = np.empty((2, len(keys)), np.int32)
+    out[0, at], out[1, at] = n - one, one
     return out
 
 
@@ -253,16 +254,17 @@ def said(keys: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 class Mixer:
     tree: Tree
     end: int  # the word that ends a text
-    table: np.ndarray  # by region and slot, the steps of both counts
+    table: np.ndarray  # by slot, the steps of both counts
     weights: np.ndarray  # by gate and predictor
 
     def __post_init__(self) -> None:
         counts = level_count(np.arange(256))
         self.odds = stretched(counts[None, :], counts[:, None]).ravel()
+        self.logs = np.log(np.arange(1 << 20) + 0.3).astype(np.float32)
         self.seen = np.digitize(counts[None, :] + counts[:, None], (1, 2, 4, 16)).ravel().astype(np.int8)
 
-    def inputs(self, words: np.ndarray, sizes: np.ndarray, known: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Predictions (predictor, bit), gates, bits and bits per word of texts of these `sizes`.
+    def inputs(self, words: np.ndarray, sizes: np.ndarray, known: bool = False) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """Each predictor's log-odds, gates, bits and bits per word of texts of these `sizes`.
 
         With `known`, the corpus has counted these texts, and they are taken out again.
         """
@@ -270,18 +272,19 @@ class Mixer:
         nodes, bits = self.tree.nodes[at].astype(np.int64), self.tree.bits[at]
         text = np.repeat(np.arange(len(sizes)), sizes)
         common, previous = contexts(words, np.repeat(np.cumsum(sizes) - sizes, sizes), self.end)
-        inner = self.table.shape[1].bit_length() - 1
-        own = [said((np.repeat((text << 18) | x, steps) << 18) | nodes, bits) for x in (np.zeros_like(previous), previous)]
-        found = []
-        for mixed, region in (hashed(0, common), hashed(1, previous)):
-            found.append(self.table[np.repeat(region, steps), slots_of(mixed, nodes, steps, inner)])
+        inner = (len(self.table) // REGIONS).bit_length() - 1
+
+        def keys(context: np.ndarray | int) -> np.ndarray:
+            return np.repeat(((text << 18) | context) << 18, steps) | nodes
+
+        own = [said(keys(0), bits), said(keys(previous), bits)]
+        found = [self.table[slots_of(kind, x, nodes, steps, inner)] for kind, x in enumerate((common, previous))]
         if known:
-            again = said((np.repeat((text << 18) | common, steps) << 18) | nodes, bits)
             found = [
-                level(np.maximum(level_count(x & 255) - mine[2], 0)) | (level(np.maximum(level_count(x >> 8) - mine[3], 0)) << 8)
-                for x, mine in zip(found, (again, own[1]), strict=True)
+                level(np.maximum(level_count(x & 255) - mine[0], 0)) | (level(np.maximum(level_count(x >> 8) - mine[1], 0)) << 8)
+                for x, mine in zip(found, (said(keys(common), bits, every=True), said(keys(previous), bits, every=True)), strict=True)
             ]
-        inputs = np.stack([self.tree.odds[at], *(self.odds[x] for x in found), *(stretched(x[0], x[1]) for x in own)])
+        inputs = [self.tree.odds[at], *(self.odds[x] for x in found), *(self.logs[x[1]] - self.logs[x[0]] for x in own)]
         often = [np.minimum(x[0] + x[1], 3) for x in own]
         return inputs, (self.seen[found[1]] * 4 + often[0]) * 4 + often[1], bits, steps
 
@@ -289,7 +292,7 @@ class Mixer:
         """Log-probability of each text."""
         inputs, gates, bits, steps = self.inputs(words, sizes)
         mixed = sum(x * w[gates] for x, w in zip(inputs, self.weights.T, strict=True))
-        loss = np.log1p(np.exp(np.clip(np.where(bits, -mixed, mixed), -30, 30)))
+        loss = np.log(1 + np.exp(np.clip(mixed * (1 - 2 * bits), -14, 14)))
         ends = np.cumsum(steps)[np.cumsum(sizes) - 1]
         return -np.add.reduceat(loss, np.r_[0, ends[:-1]], dtype=np.float64) / math.log(10)
 
@@ -298,7 +301,7 @@ class Mixer:
         for turn, words in enumerate(texts):
             inputs, gates, bits, _ = self.inputs(words, np.array([len(words)]), known=True)
             mixed = sum(x * w[gates] for x, w in zip(inputs, self.weights.T, strict=True))
-            miss = bits - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+            miss = bits - 1 / (1 + np.exp(-np.clip(mixed, -14, 14)))
             for k, x in enumerate(inputs):
                 push, weight = (np.bincount(gates, v, len(self.weights)) for v in (miss * x, x * x))
                 self.weights[:, k] += 0.5 / math.sqrt(1 + turn / 20) * push / (0.25 * weight + 100)
@@ -319,8 +322,7 @@ def count_contexts(docs: DataFrame, shared, tokens: int) -> np.ndarray:
         def rows() -> Iterator[pa.RecordBatch]:
             keys, n = np.unique(np.concatenate(kept), return_counts=True)
             kind, context = keys >> 40, (keys >> 20) & 0xFFFFF
-            region = np.where(kind == 0, hashed(0, context)[1], hashed(1, context)[1])
-            yield pa.RecordBatch.from_arrays([pa.array(region, pa.int32()), pa.array(keys), pa.array(n, pa.int32())], ["region", "pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashed(kind, context)[1], pa.int32()), pa.array(keys), pa.array(n, pa.int32())], ["region", "pair", "n"])
 
         for batch in batches:
             for text in utf8(batch):
@@ -335,26 +337,25 @@ def count_contexts(docs: DataFrame, shared, tokens: int) -> np.ndarray:
             yield from rows()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, parts = shared.value[3], {}
+        tree, held = shared.value[3], set()
+        # Only the pages of this task's regions take up memory.
+        counts = np.zeros(REGIONS << inner + 1, np.int32)
         for batch in batches:
             region, keys, n = (x.to_numpy() for x in batch.columns)
-            for r in np.unique(region):
-                counts = parts.setdefault(int(r), np.zeros((2, 1 << inner), np.int64))
-                own, times = keys[region == r], n[region == r]
-                for kind in (0, 1):
-                    mine = own >> 40 == kind
-                    at, steps = tree.steps(own[mine] & 0xFFFFF)
-                    slots = slots_of(hashed(kind, (own[mine] >> 20) & 0xFFFFF)[0], tree.nodes[at], steps, inner)
-                    np.add.at(counts, (tree.bits[at], slots), np.repeat(times[mine], steps))
-        for r, (zeros, ones) in parts.items():
+            held.update(np.unique(region).tolist())
+            at, steps = tree.steps(keys & 0xFFFFF)
+            slots = slots_of(keys >> 40, (keys >> 20) & 0xFFFFF, tree.nodes[at], steps, inner)
+            np.add.at(counts, 2 * slots + tree.bits[at], np.repeat(n, steps))
+        for r in held:
+            zeros, ones = counts[r << inner + 1 : (r + 1) << inner + 1].reshape(-1, 2).T
             packed = level(zeros) | (level(ones) << 8)
             yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["region", "counts"])
 
     found = docs.select("text").mapInArrow(pairs, "region int, pair long, n int").repartition(REGIONS, "region")
     table = np.zeros((REGIONS, 1 << inner), np.uint16)
-    for region, counts in found.mapInArrow(fill, "region int, counts binary").toLocalIterator():
+    for region, counts in found.mapInArrow(fill, "region int, counts binary").collect():
         table[region] = np.frombuffer(counts, np.uint16)
-    return table
+    return table.ravel()
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -399,7 +400,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     del top, words
 
     table = count_contexts(docs.where(training), sc.broadcast((known, other, end, tree)), total)
-    mixer = Mixer(tree, end, table, np.full((5 * 4 * 4, 5), 0.25))
+    mixer = Mixer(tree, end, table, np.full((5 * 4 * 4, 5), 0.25, np.float32))
     sample = docs.where(training).where(F.length("text") <= SAMPLE_LENGTH).select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     texts = [x.text.encode().lower().split() for x in sample.orderBy("draw").limit(SAMPLE_TEXTS).collect()]
     mixer.learn([np.array([known.get(w, other) for w in [*x, b""]]) for x in texts])
@@ -418,7 +419,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             """What is known of each text; parts of texts are predicted together."""
             split = [[*x.lower().split(), b""] for x in texts]
             ids = [np.fromiter(map(known.get, x, repeat(other)), np.int64, len(x)) for x in split]
-            parts = [(i, x[at : at + WORDS_TOGETHER]) for i, x in enumerate(ids) for at in range(0, len(x), WORDS_TOGETHER)]
+            parts = [(i, x[at : at + WORDS_TOGETHER]) for i, x in enumerate(ids) for at in range(0, len(x), OWN_WORDS)]
             log, group, size = np.zeros(len(texts)), [], 0
             for i, part in [*parts, (None, ())]:
                 if group and (i is None or size + len(part) > WORDS_TOGETHER or len(group) == TEXTS_TOGETHER):

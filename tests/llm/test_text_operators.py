@@ -301,7 +301,7 @@ def test_bits_of_words_form_a_tree():
 def test_counts_of_what_a_text_has_said():
     rng = np.random.default_rng(1)
     keys, bits = rng.integers(0, 9, 300), rng.integers(0, 2, 300)
-    got = mixing.said(keys, bits)
+    got = np.concatenate([mixing.said(keys, bits), mixing.said(keys, bits, every=True)])
     for i, key in enumerate(keys):
         before, every = bits[:i][keys[:i] == key], bits[keys == key]
         assert [*got[:, i]] == [(before == 0).sum(), (before == 1).sum(), (every == 0).sum(), (every == 1).sum()]

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivewise.llm.tables import stored
-from drivewise.llm.words import PerWord, utf8
+from drivewise.llm.words import utf8
 
 #: Characters that each predictor of spellings sees, and the slots of its table (a power of 2).
 ORDERS, SLOTS = (1, 2, 3, 5), 1 << 19
@@ -47,6 +47,8 @@ WORDS_TOGETHER, TEXTS_TOGETHER, OWN_WORDS = 5_000, 128, 40_000
 #: How many unlisted words a text must have said before it rather repeats one than brings a new one.
 TRUST = 5.0
 CACHE = 600_000
+#: Logarithms of the counts inside a text.
+LOGS = np.log(np.arange(1 << 20) + 0.3).astype(np.float32)
 
 
 def bits_of(words: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -185,6 +187,7 @@ class Tree:
     """
 
     def __init__(self, counts: np.ndarray):
+        self.counts = counts
         rank = np.arange(1, len(counts) + 1, dtype=np.int32)
         length = np.frexp(rank.astype(float))[1].astype(np.int32)
         self.sizes = length + 4
@@ -200,6 +203,10 @@ class Tree:
         zeros, ones = (np.bincount(self.nodes, np.repeat(counts, self.sizes) * (self.bits == bit)) for bit in (0, 1))
         self.odds = stretched(zeros, ones)[self.nodes]
 
+    def __reduce__(self) -> tuple:
+        # Executors build the bits anew, so that only the counts travel.
+        return Tree, (self.counts,)
+
     def steps(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the bits of these words lie, and how many each has."""
         sizes = self.sizes[words]
@@ -260,7 +267,6 @@ class Mixer:
     def __post_init__(self) -> None:
         counts = level_count(np.arange(256))
         self.odds = stretched(counts[None, :], counts[:, None]).ravel()
-        self.logs = np.log(np.arange(1 << 20) + 0.3).astype(np.float32)
         self.seen = np.digitize(counts[None, :] + counts[:, None], (1, 2, 4, 16)).ravel().astype(np.int8)
 
     def inputs(self, words: np.ndarray, sizes: np.ndarray, known: bool = False) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -284,7 +290,7 @@ class Mixer:
                 level(np.maximum(level_count(x & 255) - mine[0], 0)) | (level(np.maximum(level_count(x >> 8) - mine[1], 0)) << 8)
                 for x, mine in zip(found, (said(keys(common), bits, every=True), said(keys(previous), bits, every=True)), strict=True)
             ]
-        inputs = [self.tree.odds[at], *(self.odds[x] for x in found), *(self.logs[x[1]] - self.logs[x[0]] for x in own)]
+        inputs = [self.tree.odds[at], *(self.odds[x] for x in found), *(LOGS[x[1]] - LOGS[x[0]] for x in own)]
         often = [np.minimum(x[0] + x[1], 3) for x in own]
         return inputs, (self.seen[found[1]] * 4 + often[0]) * 4 + often[1], bits, steps
 
@@ -399,20 +405,21 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     end, tree = known[b""], Tree(seen)
     del top, words
 
-    table = count_contexts(docs.where(training), sc.broadcast((known, other, end, tree)), total)
+    codes = sc.broadcast((known, other, end, tree))
+    table = count_contexts(docs.where(training), codes, total)
+    codes.destroy()
     mixer = Mixer(tree, end, table, np.full((5 * 4 * 4, 5), 0.25, np.float32))
     sample = docs.where(training).where(F.length("text") <= SAMPLE_LENGTH).select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     texts = [x.text.encode().lower().split() for x in sample.orderBy("draw").limit(SAMPLE_TEXTS).collect()]
     mixer.learn([np.array([known.get(w, other) for w in [*x, b""]]) for x in texts])
-    shared = sc.broadcast((known, other, mixer, speller))
+    shared, spelling = sc.broadcast((known, other, mixer)), sc.broadcast(speller)
     scale = total + 0.1 * (kinds + 1)
     # Words at a rank have been seen, but for the end of a text where there was none.
     base = np.where(seen > 0, np.log10((seen + 0.1) / scale), math.log10(0.1 / scale))
     base[other] = 0
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, other, mixer, speller = shared.value
-        spellings = PerWord(lambda words: speller.log10(words).tolist(), CACHE)
+        known, other, mixer = shared.value
         task, nth = TaskContext.get().partitionId(), 0
 
         def rows(texts: list[bytes]) -> Iterator[tuple]:
@@ -429,16 +436,14 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                 group.append((i, part))
                 size += len(part)
             others = [Counter([x[i] for i in np.flatnonzero(own == other)]) for x, own in zip(split, ids, strict=True)]
-            spellings.learn(list({w for x in others for w in x}))
             for text, own, found, rest in zip(texts, ids, log, others, strict=True):
                 # Which of the unlisted words comes: one the text has said, by how often, or another.
                 m = sum(rest.values())
                 which = sum(math.lgamma(n) for n in rest.values()) + len(rest) * math.log(TRUST) + math.lgamma(TRUST) - math.lgamma(m + TRUST)
-                words = list(rest)
-                spelt = [{"word": w, "times": rest[w], "spelling": x} for w, x in zip(words, spellings.values_of(words), strict=True)]
-                yield len(own), len(text), len(own) - m - (seen[end] == 0), float(base[own].sum()), float(found) + which / math.log(10), spelt
+                unlisted = [{"word": w, "times": n} for w, n in rest.items()]
+                yield len(own), len(text), len(own) - m - (seen[end] == 0), float(base[own].sum()), float(found) + which / math.log(10), unlisted
 
-        kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64()), ("spelling", pa.float64())]))]
+        kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -452,8 +457,18 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     schema = (
         "doc_id long, task long, nth long, n_tokens long, n_bytes long, known long, base double, score double,"
-        "rest array<struct<word: binary, times: long, spelling: double>>"
+        "rest array<struct<word: binary, times: long>>"
     )
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds the log-probability of the spelling of words that the corpus lacks."""
+        for batch in batches:
+            new = batch.column("n").is_null().to_numpy(zero_copy_only=False)
+            found = np.zeros(batch.num_rows)
+            found[new] = spelling.value.log10(batch.column("word").filter(pa.array(new)).to_pylist())
+            rest = batch.select(["task", "nth", "times", "n"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(found)], [*rest.schema.names, "spelling"])
+
     rows = stored(docs.select("doc_id", "text").mapInArrow(work, schema), "text-scores")
     n, new = F.coalesce("n", F.lit(0)), max(once, 1)
     # As many tokens are new as were seen once.
@@ -461,6 +476,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     rest = (
         rows.select("task", "nth", F.inline("rest"))
         .join(rare, "word", "left")
+        .mapInArrow(spell, "task long, nth long, times long, n long, spelling double")
         .groupBy("task", "nth")
         .agg(
             F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more"),

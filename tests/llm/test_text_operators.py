@@ -167,6 +167,19 @@ def test_lines_of_one_word_differ_after_their_first_characters(spark):
     assert {r.doc_id: r.text for r in got} == dict(enumerate(table))
 
 
+def test_lines_without_a_like_are_not_written(spark, monkeypatch):
+    rows, written, stored = [(i, random.Random(i).randbytes(60).hex()) for i in range(200)], [], lines.stored
+
+    def counted(df, name):
+        found = stored(df, name)
+        written.append(found.count())
+        return found
+
+    monkeypatch.setattr(lines, "stored", counted)
+    assert lines.groups(spark.createDataFrame(rows, "doc_id long, text string")).where("node != component").count() == 0
+    assert written and sum(written) == 0
+
+
 def test_groups_of_lines_equal_all_pairs(spark):
     rng = random.Random(12)
     table = [text(rng, rng.randint(1, 30)) for _ in range(60)] + ["short", "x", "short"]

@@ -9,11 +9,12 @@ Rules:
 * if distinct rows share the greatest ingest_ts of a key, every row of that
   key is quarantined as a conflict.
 
-The winner and the conflict test come from two ordinary aggregates per key:
-``max(struct(ingest_ts, row))`` and ``min(struct(-ingest_ts, row))`` pick the
-greatest and the least full row at the greatest ingest_ts; they differ
-exactly when distinct rows tie.  A null ingest_ts is less than any other.  Both merge map-side, so repeated deliveries
-of a hot key are reduced before the shuffle.
+The winner is an ordinary aggregate per key, ``max(struct(ingest_ts, mark,
+row))``, where ``mark`` is a hash of the whole row.  Distinct rows tie exactly
+when the greatest and the least mark at the greatest ingest_ts differ.  A null
+ingest_ts is less than any other.  Each row is shuffled once, by day: the keys
+in conflict come from the marks alone and are stored, so that where they are
+few, the rows need no shuffle to be matched with them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ from pyspark.sql import functions as F
 
 from drivewise.functions.columns import normalized_columns
 from drivewise.functions.numeric import ntz_micros
+from drivewise.operators.snapshot import write_once
+from drivewise.session import fresh_path
 
 KEYS = ["serial_number", "date"]
+#: Parts of a day, by drive, that tasks curate and write on their own.
+PARTS = 4
 
 
 def invalid_reason(df: DataFrame) -> F.Column:
@@ -40,6 +45,11 @@ def invalid_reason(df: DataFrame) -> F.Column:
     return reason
 
 
+def row_mark(cols: list[str]) -> F.Column:
+    """A hash of the whole row, which also tells where its nulls are."""
+    return F.xxhash64(*cols, F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in cols]))
+
+
 def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split delivered rows into (curated, quarantine).
 
@@ -53,13 +63,15 @@ def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     row = F.struct(*[F.col(c) for c in cols])
     micros = ntz_micros(F.col("ingest_ts"))
-    per_key = valid.groupBy(*KEYS).agg(
-        F.max(F.struct(F.col("ingest_ts").alias("k"), row.alias("r"))).alias("hi"),
-        F.min(F.struct(micros.isNull().alias("unknown"), (-micros).alias("k"), row.alias("r"))).alias("lo"),
-    )
-    conflict = ~F.col("hi.r").eqNullSafe(F.col("lo.r"))
-    winners = per_key.where(~conflict).select(*[F.col(f"hi.r.{c}").alias(c) for c in cols])
-    conflict_keys = per_key.where(conflict).select(*KEYS)
+    mark = row_mark(cols)
+    least = F.min(F.struct(micros.isNull().alias("unknown"), (-micros).alias("k"), mark.alias("mark"))).alias("lo")
+    conflict = F.col("hi.mark") != F.col("lo.mark")
+    greatest = F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"), row.alias("r"))).alias("hi")
+    # Dealt out by day, the rows can be written to their days without another shuffle.
+    dealt = valid.withColumn("_part", F.pmod(F.xxhash64("serial_number"), F.lit(PARTS))).repartition("date", "_part")
+    winners = dealt.groupBy(*KEYS, "_part").agg(greatest, least).where(~conflict).select(*[F.col(f"hi.r.{c}").alias(c) for c in cols])
+    marks = valid.groupBy(*KEYS).agg(F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"))).alias("hi"), least)
+    conflict_keys = write_once(marks.where(conflict).select(*KEYS), fresh_path(df.sparkSession, "conflicting-days"))
     conflicted = valid.join(conflict_keys, KEYS, "left_semi").withColumn("reason", F.lit("conflicting_latest"))
     quarantine = invalid.unionByName(conflicted)
     return winners, quarantine
@@ -73,10 +85,9 @@ def write_curated(curated: DataFrame, quarantine: DataFrame, out_dir: str) -> Da
     tables.  Returns the curated table re-read with the input column order.
     """
     cols = curated.columns
-    # Rebalance on date: adaptive execution sizes the write tasks, splitting
-    # a heavy day and merging light ones, so each date folder gets a few
-    # well-sized files rather than one per shuffle partition.
-    curated.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated")
+    # Each day comes in a few parts, so its folder gets a few files rather
+    # than one per shuffle partition.
+    curated.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     spark = curated.sparkSession
     return spark.read.schema(curated.schema).parquet(f"{out_dir}/curated").select(*cols)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from drivewise.functions.numeric import round_half_away
 from drivewise.operators.ranks import midranks
+from drivewise.operators.snapshot import write_once
+from drivewise.session import fresh_path
 
 
 def upper_pairs(features: Sequence[str]) -> list[tuple[str, str]]:
@@ -47,7 +49,9 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     """(a, b, n, rho) for each requested pair; rho null if n < 2 or a side is constant."""
     spark = df.sparkSession
     wanted = spark.createDataFrame(list(pairs), "a string, b string")
-    combos = pair_values(df, pairs).groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    # Both sides' ranks and the sums start from these counts, so they are made once.
+    counted = pair_values(df, pairs).groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    combos = write_once(counted, fresh_path(spark, "value-pairs"))
     rx = midranks(combos, ["a", "b"], "x", weight="w").select("a", "b", "x", F.col("midrank").alias("rx"))
     ry = midranks(combos, ["a", "b"], "y", weight="w").select("a", "b", "y", F.col("midrank").alias("ry"))
     sizes = combos.groupBy("a", "b").agg(F.sum("w").alias("n"))

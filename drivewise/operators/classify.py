@@ -7,7 +7,9 @@ with Spark ML.  The test rows are scored and summarised by ROC-AUC and a
 per-class report.
 
 Only per-feature numbers (means, deviations, coefficients) reach the driver;
-rows never do.
+rows never do.  Joins of one row per drive are merge joins: stored serial
+numbers compress so well that a broadcast chosen by file size would bring
+whole tables to the driver.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def stratified_split(rows: DataFrame, test_size: float = 0.3, seed: int = 42, la
     cum = cumulative_before(counts, ["label"], "_h", ["c"]).select("label", "_h", "c_before")
     quota = test_counts(keyed.groupBy("label").agg(F.count(F.lit(1)).alias("n_l")), test_size)
     tie = Window.partitionBy("label", "_h").orderBy(KEY)
-    placed = keyed.join(cum, ["label", "_h"]).withColumn("_pos", F.col("c_before") + F.row_number().over(tie) - 1)
+    placed = keyed.join(cum.hint("merge"), ["label", "_h"]).withColumn("_pos", F.col("c_before") + F.row_number().over(tie) - 1)
     placed = placed.join(F.broadcast(quota.select("label", "k_test")), "label")
     return placed.select(KEY, "label", (F.col("_pos") < F.col("k_test")).alias("is_test"))
 
@@ -91,7 +93,7 @@ def train_scaling(rows: DataFrame, split: DataFrame, features: Sequence[str]) ->
 
     One small aggregate; only a few numbers per feature reach the driver.
     """
-    train = rows.join(split.where(~F.col("is_test")).select(KEY), KEY, "left_semi")
+    train = rows.join(split.where(~F.col("is_test")).select(KEY).hint("merge"), KEY, "left_semi")
     aggs = []
     for f in features:
         aggs += [F.avg(F.col(f).cast("double")).alias(f"m_{f}"), F.stddev_pop(F.col(f).cast("double")).alias(f"s_{f}")]
@@ -109,7 +111,7 @@ def train_scaling(rows: DataFrame, split: DataFrame, features: Sequence[str]) ->
 def scaled_wide(rows: DataFrame, split: DataFrame, features: Sequence[str], scaling: dict[str, tuple[float, float]]) -> DataFrame:
     """Rows with label, is_test and each feature standardised in place."""
     cols = [((F.col(f).cast("double") - F.lit(m)) / F.lit(s)).alias(f) for f, (m, s) in scaling.items()]
-    return rows.join(split.select(KEY, "is_test"), KEY).select(KEY, F.col("label").cast("int").alias("label"), "is_test", *cols)
+    return rows.join(split.select(KEY, "is_test").hint("merge"), KEY).select(KEY, F.col("label").cast("int").alias("label"), "is_test", *cols)
 
 
 def scaled_long(wide: DataFrame, features: Sequence[str]) -> DataFrame:

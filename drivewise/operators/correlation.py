@@ -56,9 +56,10 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     ry = midranks(combos, ["a", "b"], "y", weight="w").select("a", "b", "y", F.col("midrank").alias("ry"))
     sizes = combos.groupBy("a", "b").agg(F.sum("w").alias("n"))
     centre = (F.col("n") + F.lit(1)) / F.lit(2.0)
+    # Stored counts take little space on disk, but are too many to broadcast.
     ranked = (
-        combos.join(rx, ["a", "b", "x"])
-        .join(ry, ["a", "b", "y"])
+        combos.join(rx.hint("merge"), ["a", "b", "x"])
+        .join(ry.hint("merge"), ["a", "b", "y"])
         .join(F.broadcast(sizes), ["a", "b"])
         .select("a", "b", "n", "w", (F.col("rx") - centre).alias("dx"), (F.col("ry") - centre).alias("dy"))
     )

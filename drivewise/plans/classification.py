@@ -34,13 +34,13 @@ def prepare(
     test_size: float = TEST_SIZE,
     seed: int = SEED,
 ) -> Check:
-    """Listwise rows, split (written once, so every later step sees the same
-    rows), scaled features and class weights."""
+    """Listwise rows, split and scaled features (written once, so every later
+    step sees the same rows and joins nothing again) and class weights."""
     features = list(features)
     rows = listwise_rows(snap, features)
     split = write_once(classify.stratified_split(rows, test_size, seed), fresh_path(spark, "split"))
     scaling = classify.train_scaling(rows, split, features)
-    wide = classify.scaled_wide(rows, split, features, scaling)
+    wide = write_once(classify.scaled_wide(rows, split, features, scaling), fresh_path(spark, "scaled"))
     return Check(rows, split, wide, classify.class_weights(split), features)
 
 

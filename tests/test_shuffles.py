@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from drivewise.operators import correlation, ingest
+from drivewise.operators import classify, correlation, ingest
 
 READINGS = "serial_number string, date date, failure long, smart_1_raw long, smart_5_raw long, ingest_ts timestamp_ntz"
 DAY, TIME = datetime.date(2026, 1, 2), datetime.datetime(2026, 1, 3, 4)
@@ -30,3 +30,11 @@ def test_few_conflicts_are_found_without_a_shuffle_of_all_rows(spark):
 def test_value_pairs_are_made_once(spark):
     rows = spark.createDataFrame([(i, i * i % 7) for i in range(50)], "x long, y long")
     assert "Generate" not in plan(correlation.spearman_pairs(rows, [("x", "y")]))
+
+
+def test_tables_of_drives_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([(str(i), i % 2, i % 3 == 0, i) for i in range(50)], "serial_number string, label int, is_test boolean, x long").write.parquet(f"{tmp_path}/drives")
+    drives = spark.read.parquet(f"{tmp_path}/drives")
+    rows, split = drives.select("serial_number", "label", "x"), drives.select("serial_number", "label", "is_test")
+    wide = classify.scaled_wide(rows, split, ["x"], classify.train_scaling(rows, split, ["x"]))
+    assert "Broadcast" not in plan(wide) and wide.count() == 50

@@ -69,7 +69,9 @@ def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     greatest = F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"), row.alias("r"))).alias("hi")
     # Dealt out by day, the rows can be written to their days without another shuffle.
     dealt = valid.withColumn("_part", F.pmod(F.xxhash64("serial_number"), F.lit(PARTS))).repartition("date", "_part")
-    winners = dealt.groupBy(*KEYS, "_part").agg(greatest, least).where(~conflict).select(*[F.col(f"hi.r.{c}").alias(c) for c in cols])
+    # Grouped by day first, they are also in the order in which they are written.
+    latest = dealt.groupBy("date", "_part", "serial_number").agg(greatest, least).where(~conflict)
+    winners = latest.select(*[F.col(c) if c in KEYS else F.col(f"hi.r.{c}").alias(c) for c in cols])
     marks = valid.groupBy(*KEYS).agg(F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"))).alias("hi"), least)
     conflict_keys = write_once(marks.where(conflict).select(*KEYS), fresh_path(df.sparkSession, "conflicting-days"))
     conflicted = valid.join(conflict_keys, KEYS, "left_semi").withColumn("reason", F.lit("conflicting_latest"))

@@ -40,7 +40,7 @@ def ingest_batch_handler(out: str):
             return
         landed = landing_rows(spark, out).where(F.col("date").isin(dates))
         curated, conflicts = curate(landed)
-        rewrite_dates(curated, f"{out}/curated", dates)
+        rewrite_dates(curated, f"{out}/curated", dates, dealt=True)
         rewrite_dates(conflicts, f"{out}/quarantine_conflict", dates)
 
     return handle

@@ -110,22 +110,27 @@ def update_log_writer(path: str, keys: Sequence[str] = (), compact_every: int =
 PLACEHOLDER = "_placeholder"
 
 
-def rewrite_dates(result: DataFrame, path: str, dates: Sequence, date_col: str = "date") -> None:
+def with_placeholders(result: DataFrame, dates: Sequence, date_col: str = "date", dealt: bool = False) -> DataFrame:
+    """The rows and one placeholder per date, with each date in few partitions."""
+    marks = result.sparkSession.createDataFrame([(d,) for d in dates], T.StructType([T.StructField(date_col, T.DateType())]))
+    filled = result.withColumn(PLACEHOLDER, F.lit(False)).unionByName(
+        marks.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True
+    )
+    return filled if dealt else filled.hint("rebalance", date_col)
+
+
+def rewrite_dates(result: DataFrame, path: str, dates: Sequence, date_col: str = "date", dealt: bool = False) -> None:
     """Replace the ``date_col`` partitions listed in ``dates`` with ``result``.
 
     ``result`` holds the complete new rows of exactly those dates.  Partitions
     of other dates are left alone.  Each listed date also gets one placeholder
     row, so a date left with no rows is still rewritten (to the placeholder
     alone) in the same job and stale rows never survive; ``read_dated`` drops
-    the placeholders.
+    the placeholders.  With ``dealt``, the rows of a date already lie in few
+    partitions and are written from there, without another shuffle.
     """
-    spark = result.sparkSession
-    marks = spark.createDataFrame([(d,) for d in dates], T.StructType([T.StructField(date_col, T.DateType())]))
-    filled = result.withColumn(PLACEHOLDER, F.lit(False)).unionByName(
-        marks.withColumn(PLACEHOLDER, F.lit(True)), allowMissingColumns=True
-    )
     (
-        filled.hint("rebalance", date_col)
+        with_placeholders(result, dates, date_col, dealt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)

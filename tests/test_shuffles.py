@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from drivewise.operators import classify, correlation, ingest
+from drivewise.streaming.tables import with_placeholders
 
 READINGS = "serial_number string, date date, failure long, smart_1_raw long, smart_5_raw long, ingest_ts timestamp_ntz"
 DAY, TIME = datetime.date(2026, 1, 2), datetime.datetime(2026, 1, 3, 4)
@@ -25,6 +26,8 @@ def test_few_conflicts_are_found_without_a_shuffle_of_all_rows(spark):
     curated, quarantine = ingest.curate(spark.createDataFrame([("a", DAY, 0, 1, 5, TIME)], READINGS))
     assert "Exchange hashpartitioning" not in plan(quarantine)
     assert plan(curated).count("Exchange hashpartitioning") == 1
+    # Rewriting the days of a stream doesn't shuffle them again.
+    assert plan(with_placeholders(curated, [DAY], dealt=True)).count("Exchange") == 1
 
 
 def test_value_pairs_are_made_once(spark):

@@ -292,6 +292,21 @@ def test_language_model_counts_and_base(spark, docs, rows, empty):
     assert {r.n_known for r in mixing.score(docs.where("doc_id in (3, 103)"), docs["text"] == "one two").collect()} == {1, 3}
 
 
+def test_every_word_of_a_long_text_is_scored(spark):
+    rng = random.Random(3)
+    words = [rng.choice(WORDS) for _ in range(24_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[: 6_000 * i]), None, None) for i in (1, 2, 4)], DOCS)
+    short, middle, long = (r.score for r in mixing.score(docs, docs["doc_id"].isNotNull()).orderBy("doc_id").collect())
+    # Words drawn alike cost alike, wherever they are.
+    assert middle == pytest.approx(2 * short, rel=0.1) and long == pytest.approx(4 * short, rel=0.1)
+
+
+def test_weights_are_learnt_from_all_texts(spark):
+    # A task's weights count by what it has seen; where none has seen any, the first ones stay.
+    rows = [(0, 1.0, 3.0), (0, 5.0, 1.0), (1, 9.0, 0.0)]
+    assert mixing.mean_weights(spark.createDataFrame(rows, mixing.LEARNT), np.array([[0.5], [0.25]])).tolist() == [[2.0], [0.25]]
+
+
 @pytest.mark.parametrize("scale", ["sf001", "sf01"])
 def test_language_model_beats_word_frequencies_on_unseen_texts(spark, scale, request):
     scores = queries.language_model_scores(spark, request.getfixturevalue(scale)).where("held_out")

@@ -13,8 +13,9 @@ The winner is an ordinary aggregate per key, ``max(struct(ingest_ts, mark,
 row))``, where ``mark`` is a hash of the whole row.  Distinct rows tie exactly
 when the greatest and the least mark at the greatest ingest_ts differ.  A null
 ingest_ts is less than any other.  Each row is shuffled once, by day: the keys
-in conflict come from the marks alone and are stored, so that where they are
-few, the rows need no shuffle to be matched with them.
+in conflict come from the marks of keys that occur more than once and are
+stored, so that where they are few, the rows need no shuffle to be matched
+with them.
 """
 
 from __future__ import annotations
@@ -50,6 +51,11 @@ def row_mark(cols: list[str]) -> F.Column:
     return F.xxhash64(*cols, F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in cols]))
 
 
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """Hashes of the keys that more than one row has; only these hashes are shuffled, and nothing is sorted."""
+    return rows.groupBy(F.xxhash64(*KEYS).alias("key")).agg(F.count("*").alias("n")).where("n > 1").select("key")
+
+
 def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split delivered rows into (curated, quarantine).
 
@@ -72,7 +78,9 @@ def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Grouped by day first, they are also in the order in which they are written.
     latest = dealt.groupBy("date", "_part", "serial_number").agg(greatest, least).where(~conflict)
     winners = latest.select(*[F.col(c) if c in KEYS else F.col(f"hi.r.{c}").alias(c) for c in cols])
-    marks = valid.groupBy(*KEYS).agg(F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"))).alias("hi"), least)
+    repeated = write_once(repeated_keys(valid), fresh_path(df.sparkSession, "repeated-days"))
+    sent_again = valid.join(repeated, F.xxhash64(*KEYS) == F.col("key"), "left_semi")
+    marks = sent_again.groupBy(*KEYS).agg(F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"))).alias("hi"), least)
     conflict_keys = write_once(marks.where(conflict).select(*KEYS), fresh_path(df.sparkSession, "conflicting-days"))
     conflicted = valid.join(conflict_keys, KEYS, "left_semi").withColumn("reason", F.lit("conflicting_latest"))
     quarantine = invalid.unionByName(conflicted)

@@ -1,6 +1,6 @@
 """Daily CSV deliveries whose files differ in the order and the set of their columns.
 
-Each file is read by its own header.  All values arrive as text and are then
+Each file is read by its own header and may be compressed by gzip.  All values arrive as text and are then
 fitted to the declared types one by one, so that a value that doesn't fit is
 noticed and kept, never turned into a null.
 """
@@ -31,7 +31,7 @@ def layouts(spark: SparkSession, folder: str) -> dict[tuple[str, tuple[str, ...]
 
     Only names of files and one line of each come to the driver.
     """
-    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder, lineSep="\n")
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{csv,csv.gz}").text(folder, lineSep="\n")
     starts = lines.where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("line"))
     heads = starts.groupBy("path").agg(F.min_by("value", "line").alias("head"))
     found: dict[tuple[str, tuple[str, ...]], list[str]] = {}

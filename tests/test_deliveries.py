@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import gzip
 import os
 
 import pytest
@@ -48,6 +49,12 @@ def test_columns_follow_each_header_and_texts_stay(spark, folder):
     assert {x.failure for x in unreadable.where("serial_number = 'C1'").collect()} == {"zero"}
 
 
+def test_compressed_files_are_read_too(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(FILES["a.csv"].encode()))
+    rows, unreadable = read_deliveries(spark, str(tmp_path))
+    assert {x.serial_number for x in rows.collect()} == {"007", "A1", "A2"} and unreadable.isEmpty()
+
+
 def test_deliveries_are_curated(spark, folder, tmp_path):
     got = jobs.ingest_csv_deliveries(spark, folder, str(tmp_path / "out"))
     assert sorted(x.serial_number for x in got.collect()) == ["007", "A1", "A2", "B1", "B2", "C6"]

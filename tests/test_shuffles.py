@@ -30,6 +30,12 @@ def test_few_conflicts_are_found_without_a_shuffle_of_all_rows(spark):
     assert plan(with_placeholders(curated, [DAY], dealt=True)).count("Exchange") == 1
 
 
+def test_repeated_days_are_found_without_sorting_rows(spark):
+    rows = [("a", DAY, 0, 1, 5, TIME), ("a", DAY, 0, 2, 5, TIME), ("b", DAY, 0, 1, 5, TIME)]
+    found = ingest.repeated_keys(spark.createDataFrame(rows, READINGS))
+    assert found.count() == 1 and "Sort" not in plan(found)
+
+
 def test_value_pairs_are_made_once(spark):
     rows = spark.createDataFrame([(i, i * i % 7) for i in range(50)], "x long, y long")
     assert "Generate" not in plan(correlation.spearman_pairs(rows, [("x", "y")]))

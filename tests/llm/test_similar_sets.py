@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from drivewise.llm import near_duplicates, ngram_join
+from drivewise.llm import near_duplicates, ngram_join, similar_sets
 
 DOCS = "doc_id long, text string, component string, digest string, n int, bucket string"
 
@@ -76,3 +76,17 @@ def test_form_letters_are_told_apart(spark, group):
     got = group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == len(rows)
     assert all(x.component_id == (0 if x.doc_id % 4 == 0 else x.doc_id) for x in got)
+
+
+def test_a_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    sets = spark.createDataFrame([(i, 41, [*range(40), 1000 + i]) for i in range(200)], "node long, n int, content array<long>")
+    buckets = sets.selectExpr("explode(array(1, 2, 3)) as bucket", "node")
+    tried, confirmed = [], similar_sets.confirmed
+
+    def counted(pairs, *rest):
+        tried.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(similar_sets, "confirmed", counted)
+    assert similar_sets.link(buckets, sets, 75).select("component").distinct().count() == 1
+    assert sum(tried) <= 2 * 200

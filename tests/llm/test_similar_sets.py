@@ -88,5 +88,5 @@ def test_a_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
         return confirmed(pairs, *rest)
 
     monkeypatch.setattr(similar_sets, "confirmed", counted)
-    assert similar_sets.link(buckets, sets, 75).select("component").distinct().count() == 1
+    assert similar_sets.link(buckets, sets, 75, centres=near_duplicates.CENTRES).select("component").distinct().count() == 1
     assert sum(tried) <= 2 * 200

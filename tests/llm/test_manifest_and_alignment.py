@@ -129,3 +129,11 @@ def test_alignment_equals_a_walk_along_both_sides(spark, monkeypatch):
         sizes = [sum(len(x[side]) for x in groups) for side in (0, 1)]
         assert got[i] == (*sizes, len(groups), len(links), *sums, h(written) if written else ""), texts[i][:50]
     assert alignment.align(docs.where("false"), *files).collect() == []
+
+
+def test_texts_of_a_task_are_aligned_in_blocks_of_a_million_bytes(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = spark.createDataFrame([(i, "漢字 words " * 10_000) for i in range(15)], "doc_id long, text string").coalesce(1)
+    found = alignment.aligned(docs, *(os.path.join(folder, x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    # Each text has 130,000 bytes.
+    assert sorted(x["count"] for x in found.groupBy("block").count().collect()) == [7, 8]

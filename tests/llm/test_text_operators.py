@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from drivewise.llm import contamination, host_rules, licenses, lines, mixing, near_duplicates, packing, queries, token_files, toxicity, url_filters
@@ -180,6 +181,15 @@ def test_lines_without_a_like_are_not_written(spark, monkeypatch):
     assert written and sum(written) == 0
 
 
+def test_lines_are_picked_by_a_bitmap_of_ids(spark):
+    every = spark.range(20_000).select(F.shiftrightunsigned(F.xxhash64("id"), 24).alias("line_id"), "id")
+    edges = spark.createDataFrame([(0, -1), (2**40 - 1, -2), (2**29 - 1, -3), (2**29, -4)], every.schema)
+    ids = every.where("id < 3000").union(edges).select("line_id")
+    found = {r.id for r in lines.probable(every.union(edges), ids).collect()}
+    assert found >= {*range(-4, 0), *range(3000)} and len(found) < 3050
+    assert lines.probable(every, ids.where("false")).count() == 0
+
+
 def test_groups_of_lines_equal_all_pairs(spark):
     rng = random.Random(12)
     table = [text(rng, rng.randint(1, 30)) for _ in range(60)] + ["short", "x", "short"]

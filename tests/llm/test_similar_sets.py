@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from drivewise.llm import near_duplicates, ngram_join, similar_sets
 
@@ -90,3 +91,17 @@ def test_a_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(similar_sets, "confirmed", counted)
     assert similar_sets.link(buckets, sets, 75, centres=near_duplicates.CENTRES).select("component").distinct().count() == 1
     assert sum(tried) <= 2 * 200
+
+
+def test_bits_drop_different_sets_and_no_similar_ones(spark):
+    rng = random.Random(4)
+    base = [rng.getrandbits(62) for _ in range(700)]
+    # Slices of one list: 700 members share 525 or more with each set that is similar enough.
+    members = {0: base} | {k: base[: 10 * k] for k in range(1, 70)} | {k: [rng.getrandbits(62) for _ in range(300)] for k in range(70, 90)}
+    rows = spark.createDataFrame([(k, len(x), x) for k, x in members.items()], "node long, n int, content array<long>")
+    sets = rows.join(similar_sets.flipped(rows.select("node", F.explode("content").alias("shingle"))), "node")
+    pairs = rows.select(F.col("node").alias("b")).where("b > 0").select(F.lit(0).cast("long").alias("a"), "b")
+    left = {r.b for r in similar_sets.plausible(pairs, sets, 75).collect()}
+    similar = {k for k in members if k and 100 * len({*base} & {*members[k]}) >= 75 * len({*base} | {*members[k]})}
+    assert similar and similar <= left and not left & {*range(1, 40), *range(70, 90)}
+    assert {r.b for r in similar_sets.confirmed(pairs, sets, 75).collect()} == similar

ingest_csv_deliveries: parse the files once and pick out doubtful rows in one pass

Symptom: loading CSV deliveries parsed every file twice, and the curation rules then read the loaded rows up to five times.
Evidence: on 2,194,432 readings the job read 19,749,980 rows; parsing took 152 task seconds, a third of it only to find unreadable rows.
Fix: parsed rows are stored once with the reason why a row is unreadable. Rows that break a rule or share their drive-day are stored in one pass, and the quarantine is made from them alone. ingest_drive_days and the streaming ingest use the same rules.
Effect: at 1 GB of input CPU 3994 -> 2925 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 7.55 GB, longest task 88 -> 71 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 21326 -> 13543 s, shuffle 19.45 -> 19.44 GB, spill 15.07 -> 15.07 GB, read 60.45 -> 44.35 GB, longest task 114 -> 87 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 4713 -> 2963 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 11.43 -> 7.46 GB, longest task 93 -> 74 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -12,10 +12,12 @@ Rules:
 The winner is an ordinary aggregate per key, ``max(struct(ingest_ts, mark,
 row))``, where ``mark`` is a hash of the whole row.  Distinct rows tie exactly
 when the greatest and the least mark at the greatest ingest_ts differ.  A null
-ingest_ts is less than any other.  Each row is shuffled once, by day: the keys
-in conflict come from the marks of keys that occur more than once and are
-stored, so that where they are few, the rows need no shuffle to be matched
-with them.
+ingest_ts is less than any other.  Each row is shuffled once, by day.
+
+Only rows that break a rule or whose drive-day was delivered more than once
+can end in quarantine.  They are picked out in one pass and stored, and the
+conflicts are looked for among them; where they are few, picking them out
+needs no shuffle of the other rows.
 """
 
 from __future__ import annotations
@@ -56,6 +58,12 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.xxhash64(*KEYS).alias("key")).agg(F.count("*").alias("n")).where("n > 1").select("key")
 
 
+def doubtful_rows(marked: DataFrame) -> DataFrame:
+    """The rows that have a `reason` or share their drive-day with another row."""
+    repeated = write_once(repeated_keys(marked), fresh_path(marked.sparkSession, "repeated-days"))
+    return marked.join(repeated, F.xxhash64(*KEYS) == F.col("key"), "left").where("reason is not null or key is not null").drop("key")
+
+
 def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split delivered rows into (curated, quarantine).
 
@@ -63,9 +71,8 @@ def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     unchanged.  quarantine: the rejected rows with a ``reason`` column.
     """
     cols = df.columns
-    marked = df.withColumn("_reason", invalid_reason(df))
-    valid = marked.where(F.col("_reason").isNull()).drop("_reason")
-    invalid = marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    marked = df.withColumn("reason", invalid_reason(df))
+    valid = marked.where("reason is null").drop("reason")
 
     row = F.struct(*[F.col(c) for c in cols])
     micros = ntz_micros(F.col("ingest_ts"))
@@ -78,12 +85,12 @@ def curate(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Grouped by day first, they are also in the order in which they are written.
     latest = dealt.groupBy("date", "_part", "serial_number").agg(greatest, least).where(~conflict)
     winners = latest.select(*[F.col(c) if c in KEYS else F.col(f"hi.r.{c}").alias(c) for c in cols])
-    repeated = write_once(repeated_keys(valid), fresh_path(df.sparkSession, "repeated-days"))
-    sent_again = valid.join(repeated, F.xxhash64(*KEYS) == F.col("key"), "left_semi")
-    marks = sent_again.groupBy(*KEYS).agg(F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"))).alias("hi"), least)
-    conflict_keys = write_once(marks.where(conflict).select(*KEYS), fresh_path(df.sparkSession, "conflicting-days"))
-    conflicted = valid.join(conflict_keys, KEYS, "left_semi").withColumn("reason", F.lit("conflicting_latest"))
-    quarantine = invalid.unionByName(conflicted)
+
+    doubtful = write_once(doubtful_rows(marked), fresh_path(df.sparkSession, "doubtful-rows"))
+    marks = doubtful.where("reason is null").groupBy(*KEYS).agg(F.max(F.struct(F.col("ingest_ts").alias("k"), mark.alias("mark"))).alias("hi"), least)
+    conflicts = write_once(marks.where(conflict).select(*KEYS, F.lit("conflicting_latest").alias("conflict")), fresh_path(df.sparkSession, "conflicting-days"))
+    reason = F.coalesce("reason", "conflict").alias("reason")
+    quarantine = doubtful.join(conflicts, KEYS, "left").select(*cols, reason).where("reason is not null")
     return winners, quarantine
 
 

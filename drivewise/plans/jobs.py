@@ -158,10 +158,9 @@ def ingest_csv_deliveries(spark: SparkSession, folder: str, out_dir: str | None
     goes through the rules of `ingest_drive_days`.
     """
     out = _out(spark, out_dir, "csv-ingest")
-    rows, unreadable = read_deliveries(spark, folder)
+    rows, unreadable = read_deliveries(spark, folder, stored=f"{out}/delivered")
     unreadable.write.mode("overwrite").parquet(f"{out}/unreadable")
-    # The texts are parsed once; the rules read the typed rows several times.
-    return ingest.write_curated(*ingest.curate(snap_ops.write_once(rows, f"{out}/delivered")), out)
+    return ingest.write_curated(*ingest.curate(rows), out)
 
 
 def drive_register(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivewise.operators.snapshot import write_once
+from drivewise.session import fresh_path
 from drivewise.sources.tables import DRIVE_DAY_SCHEMA
 
 #: What texts of each type look like; a cast alone would also take "2026" for a date.
@@ -61,7 +63,7 @@ def fitted(name: str, kind: str) -> Column:
     return F.when(F.col(name).rlike(FORMATS[kind]), F.col(name).try_cast(kind))
 
 
-def read_deliveries(spark: SparkSession, folder: str, schema: T.StructType = DRIVE_DAY_SCHEMA) -> tuple[DataFrame, DataFrame]:
+def read_deliveries(spark: SparkSession, folder: str, schema: T.StructType = DRIVE_DAY_SCHEMA, stored: str | None = None) -> tuple[DataFrame, DataFrame]:
     """All rows of a folder of CSV files, as (readable, unreadable).
 
     Columns are matched by the names in each file's header; those that a file
@@ -72,15 +74,25 @@ def read_deliveries(spark: SparkSession, folder: str, schema: T.StructType = DRI
     (`broken_record`) or a value that doesn't fit its type
     (`unreadable_<column>`), with all values as texts, the `record` if it was
     broken, and the `reason`.
+
+    The files are parsed once, into one table at `stored` (by default a new
+    folder) from which both parts are read.
     """
     kinds = {x.name: x.dataType.simpleString() for x in schema}
     texts = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in [*kinds, BROKEN]]))
     for (newline, header), paths in layouts(spark, folder).items():
         texts = texts.unionByName(read_texts(spark, paths, newline, header, list(kinds)))
+    values = texts.select("*", *(fitted(name, kind).alias(f"{name}_value") for name, kind in kinds.items()))
     reason = F.when(F.col(BROKEN).isNotNull(), F.lit("broken_record"))
     for name, kind in kinds.items():
         if kind != "string":
-            reason = reason.when(F.col(name).isNotNull() & fitted(name, kind).isNull(), F.lit(f"unreadable_{name}"))
-    marked = texts.withColumn("reason", reason)
-    readable = marked.where("reason is null").select(*(fitted(name, kind).alias(name) for name, kind in kinds.items()))
-    return readable, marked.where("reason is not null").withColumnRenamed(BROKEN, "record")
+            reason = reason.when(F.col(name).isNotNull() & F.col(f"{name}_value").isNull(), F.lit(f"unreadable_{name}"))
+    parsed = values.withColumn("reason", reason).select(
+        *(F.col(f"{name}_value").alias(name) for name in kinds),
+        F.when(F.col("reason").isNotNull(), F.array(*kinds)).alias("texts"),
+        F.col(BROKEN).alias("record"),
+        "reason",
+    )
+    rows = write_once(parsed, stored or fresh_path(spark, "delivered"))
+    unreadable = rows.where("reason is not null").select(*(F.col("texts")[i].alias(name) for i, name in enumerate(kinds)), "record", "reason")
+    return rows.where("reason is null").select(*kinds), unreadable

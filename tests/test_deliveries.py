@@ -55,6 +55,12 @@ def test_compressed_files_are_read_too(spark, tmp_path):
     assert {x.serial_number for x in rows.collect()} == {"007", "A1", "A2"} and unreadable.isEmpty()
 
 
+def test_files_are_parsed_once(spark, folder, tmp_path):
+    rows, unreadable = read_deliveries(spark, folder, stored=str(tmp_path / "delivered"))
+    for part in (rows, unreadable):
+        assert part.inputFiles() and all("/delivered/" in x for x in part.inputFiles())
+
+
 def test_deliveries_are_curated(spark, folder, tmp_path):
     got = jobs.ingest_csv_deliveries(spark, folder, str(tmp_path / "out"))
     assert sorted(x.serial_number for x in got.collect()) == ["007", "A1", "A2", "B1", "B2", "C6"]

@@ -36,6 +36,19 @@ def test_repeated_days_are_found_without_sorting_rows(spark):
     assert found.count() == 1 and "Sort" not in plan(found)
 
 
+def test_quarantine_comes_from_the_doubtful_rows_alone(spark, tmp_path):
+    rows = [("a", DAY, 0, 1, 5, TIME), ("a", DAY, 0, 2, 5, TIME), ("a", DAY, 7, 2, 5, TIME), ("b", DAY, 0, 1, 5, TIME), ("c", DAY, 7, 1, 5, TIME), ("d", DAY, 0, 1, 5, TIME), ("d", DAY, 0, 1, 5, TIME)]
+    # Of a drive without a number, distinct latest rows are in neither table.
+    rows += [(None, DAY, 0, 1, 5, TIME), (None, DAY, 0, 2, 5, TIME), ("e", None, 0, 1, 5, None)]
+    spark.createDataFrame(rows, READINGS).write.parquet(f"{tmp_path}/readings")
+    curated, quarantine = ingest.curate(spark.read.parquet(f"{tmp_path}/readings"))
+    assert not any("/readings/" in x for x in quarantine.inputFiles())
+    assert sorted(x.serial_number for x in curated.collect()) == ["b", "d", "e"]
+    assert sorted((x.serial_number, x.failure, x.reason) for x in quarantine.collect()) == [
+        ("a", 0, "conflicting_latest"), ("a", 0, "conflicting_latest"), ("a", 7, "invalid_failure"), ("c", 7, "invalid_failure"),
+    ]
+
+
 def test_value_pairs_are_made_once(spark):
     rows = spark.createDataFrame([(i, i * i % 7) for i in range(50)], "x long, y long")
     assert "Generate" not in plan(correlation.spearman_pairs(rows, [("x", "y")]))

raw_norm_correlation: sum ranks per value, so that value pairs aren't sorted

Symptom: the rank correlation of each SMART pair held and shuffled much more than its input, and spills once the readings no longer fit.
Evidence: on 2,194,432 readings one task held up to 269 MB; every value pair was sorted and shuffled twice to fetch the ranks of both sides, and each row carried two column names.
Fix: rows carry the number of their pair. The ranks of one side are joined, by broadcast where they are few, and summed up per value of the other side, which is then ranked itself. The other rank correlations use the same code.
Effect: at 1 GB of input CPU 2163 -> 1344 s, shuffle 4.02 -> 1.77 GB, spill 0.09 -> 0.00 GB, read 2.36 -> 2.70 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 2047 -> 570 MB; at 6 GB of input CPU 12350 -> 6585 s, shuffle 17.66 -> 8.70 GB, spill 12.41 -> 2.53 GB, read 10.76 -> 13.85 GB, longest task 87 -> 94 s, peak JVM execution memory of a task 2248 -> 1214 MB; with hot keys, at 1 GB of input CPU 2039 -> 1213 s, shuffle 3.80 -> 1.65 GB, spill 0.06 -> 0.00 GB, read 2.28 -> 2.56 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 2047 -> 436 MB.

@@ -1,13 +1,14 @@
 """Pairwise-complete correlation of feature columns.
 
-Rows are turned into (a, b, x, y) for each requested column pair where both
+Rows are turned into (pair, x, y) for each requested column pair where both
 values are present.  Pearson is then one grouped aggregate of centred
 moments.  Spearman needs ranks within each pair's complete rows: the (x, y)
 combinations are counted first (so repeated combinations, such as two error
-counters that are both 0 on most drives, are one row), each side's values are
-mid-ranked with the shared rank kernel, and the ranks are centred on their
-known mean (n + 1) / 2 before the products are summed, which keeps the sums
-small and exact for tied data.
+counters that are both 0 on most drives, are one row).  The values of y are
+mid-ranked with the shared rank kernel and their ranks summed up per value of
+x, which is then ranked in turn.  Ranks are centred on their known mean
+(n + 1) / 2 before the products are summed, which keeps the sums small and
+exact for tied data.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivewise.functions.numeric import round_half_away
-from drivewise.operators.ranks import midranks
+from drivewise.operators.ranks import cumulative_before, midranks
+from drivewise.operators.sizing import broadcast_if_small
 from drivewise.operators.snapshot import write_once
 from drivewise.session import fresh_path
 
@@ -29,16 +31,21 @@ def upper_pairs(features: Sequence[str]) -> list[tuple[str, str]]:
 
 
 def pair_values(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """(a, b, x, y) rows for each pair whose two values are both present."""
+    """(pair, x, y) rows for each pair whose two values are both present; `pair` is its position in `pairs`."""
     items = [
         F.when(
             F.col(a).isNotNull() & F.col(b).isNotNull(),
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")),
+            F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")),
         )
-        for a, b in pairs
+        for i, (a, b) in enumerate(pairs)
     ]
     exploded = df.select(F.explode(F.array(*items)).alias("p")).where(F.col("p").isNotNull())
-    return exploded.select("p.a", "p.b", "p.x", "p.y")
+    return exploded.select("p.pair", "p.x", "p.y")
+
+
+def wanted_pairs(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """(pair, a, b): the requested pairs with their positions."""
+    return spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, a string, b string")
 
 
 def _clamp(rho: F.Column) -> F.Column:
@@ -48,41 +55,37 @@ def _clamp(rho: F.Column) -> F.Column:
 def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(a, b, n, rho) for each requested pair; rho null if n < 2 or a side is constant."""
     spark = df.sparkSession
-    wanted = spark.createDataFrame(list(pairs), "a string, b string")
     # Both sides' ranks and the sums start from these counts, so they are made once.
-    counted = pair_values(df, pairs).groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    counted = pair_values(df, pairs).groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("w"))
     combos = write_once(counted, fresh_path(spark, "value-pairs"))
-    rx = midranks(combos, ["a", "b"], "x", weight="w").select("a", "b", "x", F.col("midrank").alias("rx"))
-    ry = midranks(combos, ["a", "b"], "y", weight="w").select("a", "b", "y", F.col("midrank").alias("ry"))
-    sizes = combos.groupBy("a", "b").agg(F.sum("w").alias("n"))
+    sizes = F.broadcast(combos.groupBy("pair").agg(F.sum("w").alias("n")))
     centre = (F.col("n") + F.lit(1)) / F.lit(2.0)
-    # Stored counts take little space on disk, but are too many to broadcast.
-    ranked = (
-        combos.join(rx.hint("merge"), ["a", "b", "x"])
-        .join(ry.hint("merge"), ["a", "b", "y"])
-        .join(F.broadcast(sizes), ["a", "b"])
-        .select("a", "b", "n", "w", (F.col("rx") - centre).alias("dx"), (F.col("ry") - centre).alias("dy"))
-    )
-    moments = ranked.groupBy("a", "b", "n").agg(
-        F.sum(F.col("w") * F.col("dx") * F.col("dy")).alias("sxy"),
-        F.sum(F.col("w") * F.col("dx") * F.col("dx")).alias("sxx"),
-        F.sum(F.col("w") * F.col("dy") * F.col("dy")).alias("syy"),
+    ry = midranks(combos, ["pair"], "y", weight="w").join(sizes, "pair").select("pair", "y", "c", (F.col("midrank") - centre).alias("dy"))
+    ry = write_once(ry, fresh_path(spark, "second-ranks"))
+
+    # Summed up per first value, the second side's ranks need no row per combination any more.
+    # Stored ranks take little space on disk, but may be too many to broadcast.
+    joined = combos.hint("merge").join(broadcast_if_small(ry.select("pair", "y", "dy")), ["pair", "y"])
+    summed = joined.groupBy("pair", "x").agg(F.sum("w").alias("c"), F.sum(F.col("w") * F.col("dy")).alias("dy_sum"))
+    by_x = write_once(summed, fresh_path(spark, "first-values"))
+    dx = F.col("c_before") + (F.col("c") + F.lit(1)) / F.lit(2.0) - centre
+    ranked = cumulative_before(by_x, ["pair"], "x", ["c"]).join(sizes, "pair").select("pair", "n", "c", "dy_sum", dx.alias("dx"))
+    moments = ranked.groupBy("pair", "n").agg(
+        F.sum(F.col("dx") * F.col("dy_sum")).alias("sxy"),
+        F.sum(F.col("c") * F.col("dx") * F.col("dx")).alias("sxx"),
     )
+    spread = ry.groupBy("pair").agg(F.sum(F.col("c") * F.col("dy") * F.col("dy")).alias("syy"))
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     rho = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
         ok, _clamp(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     )
-    found = moments.select("a", "b", "n", rho.alias("rho"))
-    return wanted.join(found, ["a", "b"], "left").select(
-        "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "rho"
-    )
+    found = wanted_pairs(spark, pairs).join(moments, "pair", "left").join(spread, "pair", "left")
+    return found.select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), rho.alias("rho"))
 
 
 def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(a, b, n, rho): Pearson correlation of the values over complete rows."""
-    spark = df.sparkSession
-    wanted = spark.createDataFrame(list(pairs), "a string, b string")
-    found = pair_values(df, pairs).groupBy("a", "b").agg(
+    found = pair_values(df, pairs).groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop("x", "y").alias("cov"),
         F.stddev_pop("x").alias("sx"),
@@ -94,8 +97,8 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     rho = F.when(ok & (F.col("a") == F.col("b")), F.lit(1.0)).when(
         ok, _clamp(F.col("cov") / (F.col("sx") * F.col("sy")))
     )
-    return wanted.join(found.select("a", "b", "n", rho.alias("rho")), ["a", "b"], "left").select(
-        "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "rho"
+    return wanted_pairs(df.sparkSession, pairs).join(found, "pair", "left").select(
+        "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), rho.alias("rho")
     )
 
 

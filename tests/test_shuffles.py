@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from drivewise.operators import classify, correlation, ingest
+from drivewise.operators.snapshot import write_once
 from drivewise.streaming.tables import with_placeholders
 
 READINGS = "serial_number string, date date, failure long, smart_1_raw long, smart_5_raw long, ingest_ts timestamp_ntz"
@@ -54,6 +55,21 @@ def test_value_pairs_are_made_once(spark):
     assert "Generate" not in plan(correlation.spearman_pairs(rows, [("x", "y")]))
 
 
+def test_ranks_are_summed_without_sorting_value_pairs(spark, monkeypatch):
+    rows = [(1, 5), (2, 5), (2, 7), (None, 7), (4, None), (4, 9), (4, 9)]
+    stored = {}
+
+    def keep(df, path):
+        stored[path.rpartition("/")[2].rpartition("-")[0]] = plan(df)
+        return write_once(df, path)
+
+    monkeypatch.setattr(correlation, "write_once", keep)
+    found = correlation.spearman_pairs(spark.createDataFrame(rows, "x long, y long"), [("x", "y"), ("x", "x")])
+    # Mean ranks 1, 2.5, 2.5, 4.5, 4.5 against 1.5, 1.5, 3, 4.5, 4.5.
+    assert {(x.a, x.b): (x.n, round(x.rho, 9)) for x in found.collect()} == {("x", "y"): (5, round(11 / 12, 9)), ("x", "x"): (6, 1.0)}
+    assert "Sort" not in stored["first-values"]
+
+
 def test_tables_of_drives_are_not_broadcast(spark, tmp_path):
     spark.createDataFrame([(str(i), i % 2, i % 3 == 0, i) for i in range(50)], "serial_number string, label int, is_test boolean, x long").write.parquet(f"{tmp_path}/drives")
     drives = spark.read.parquet(f"{tmp_path}/drives")

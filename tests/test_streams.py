@@ -19,6 +19,7 @@ import pytest
 from compare import assert_same, duck
 from drivewise.plans import streams
 from drivewise.plans.reference import reference_sql
+from drivewise.streaming import ingest
 
 SQL = reference_sql()
 
@@ -65,6 +66,19 @@ def test_shuffled_deliveries_match_batch(spark, base, name):
     assert_same(got, duck(_odd_dir(), SQL[name]))
 
 
+def test_conflicts_are_stored_without_reading_the_landed_rows_again(spark, base, monkeypatch):
+    sources, rewrite = {}, ingest.rewrite_dates
+
+    def watched(result, path, *args, **options):
+        sources[os.path.basename(path)] = " ".join(result.inputFiles())
+        rewrite(result, path, *args, **options)
+
+    monkeypatch.setattr(ingest, "rewrite_dates", watched)
+    _write(os.path.join(base, "drive_days.parquet"), _deliveries(base, "random", 1))
+    streams.stream_ingest_drive_days(spark, base, out_dir=os.path.join(base, "out"))
+    assert "/landing/" in sources["curated"] and "/landing/" not in sources["quarantine_conflict"]
+
+
 def test_snapshot_refresh_by_ingest_order(spark, base):
     _write(os.path.join(base, "drive_days.parquet"), _deliveries(base, "ingest_ts", 4))
     got = streams.incremental_snapshot_refresh(spark, base, out_dir=os.path.join(base, "out"), max_files_per_trigger=1)
